@@ -25,6 +25,7 @@ from billfold.plans.tables import (
     REFUNDS,
     SPECS,
 )
+from billfold.sources import export_lines
 from billfold.sources.catalog import read_table
 
 
@@ -300,3 +301,30 @@ def late_fact_counts(spark: SparkSession, root: str) -> DataFrame:
         ]
     )
 
+
+
+# ---------------------------------------------------------------- raw export lines
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "account_export_lines")
+
+
+def text_scan_drop_headers(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.drop_headers(_lines(spark, root))
+
+
+def positional_read(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.positional_accounts(_lines(spark, root))
+
+
+def malformed_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.malformed_lines(_lines(spark, root))
+
+
+def export_part_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.part_inventory(_lines(spark, root))
+
+
+def compact_parts(spark: SparkSession, root: str) -> DataFrame:
+    return export_lines.compacted(_lines(spark, root))

@@ -304,6 +304,28 @@ LATE_FACT_COUNTS_SQL = " UNION ALL ".join(
     )
 )
 
+# ------------------------------------------------------------------ export lines
+
+_HEADER = "(SELECT arg_min(line, file_name) FROM account_export_lines WHERE line_no = 1)"
+_UNQUOTED = "regexp_replace(line, '\\|[^|]*\\|', '', 'g')"
+
+TEXT_SCAN_DROP_HEADERS_SQL = f"SELECT file_name, line_no, line FROM account_export_lines WHERE line <> {_HEADER}"
+MALFORMED_EXPORT_LINES_SQL = (
+    f"SELECT file_name, line_no, CAST(length({_UNQUOTED}) - length(replace({_UNQUOTED}, ',', '')) + 1 AS INTEGER) "
+    f"AS n_fields, line FROM account_export_lines WHERE line <> {_HEADER} "
+    f"AND length({_UNQUOTED}) - length(replace({_UNQUOTED}, ',', '')) + 1 <> 22"
+)
+EXPORT_PART_INVENTORY_SQL = (
+    f"SELECT file_name, count(*) AS n_lines, coalesce(bool_or(line_no = 1 AND line = {_HEADER}), false) AS header_first, "
+    f"count(*) FILTER (WHERE line = {_HEADER}) AS n_header_lines, count(*) FILTER (WHERE line = '') AS n_empty_lines, "
+    f"count(*) - count(*) FILTER (WHERE line = {_HEADER}) - count(*) FILTER (WHERE line = '') AS n_data_lines "
+    "FROM account_export_lines GROUP BY file_name"
+)
+COMPACT_PARTS_SQL = (
+    "SELECT row_number() OVER (ORDER BY file_name, line_no) AS line_no, line FROM account_export_lines "
+    "WHERE file_name = (SELECT min(file_name) FROM account_export_lines) OR line_no <> 1"
+)
+
 REFERENCE_SQL = {
     "clean_accounts": CLEAN_ACCOUNTS_SQL,
     "clean_purchase_orders": CLEAN_PURCHASE_ORDERS_SQL,
@@ -349,4 +371,8 @@ REFERENCE_SQL = {
     "customer_billing_summary": CUSTOMER_BILLING_SUMMARY_SQL,
     "monthly_orders_by_zone": MONTHLY_ORDERS_BY_ZONE_SQL,
     "late_fact_counts": LATE_FACT_COUNTS_SQL,
+    "text_scan_drop_headers": TEXT_SCAN_DROP_HEADERS_SQL,
+    "malformed_export_lines": MALFORMED_EXPORT_LINES_SQL,
+    "export_part_inventory": EXPORT_PART_INVENTORY_SQL,
+    "compact_parts": COMPACT_PARTS_SQL,
 }
