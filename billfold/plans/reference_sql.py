@@ -304,6 +304,30 @@ LATE_FACT_COUNTS_SQL = " UNION ALL ".join(
     )
 )
 
+# ------------------------------------------------------------------ whole consolidation
+
+
+def _surviving_facts(name: str) -> str:
+    return f"SELECT f.* FROM ({_clean(name)}) f WHERE EXISTS (SELECT 1 FROM acc WHERE acc.NIC = f.NIC)"
+
+
+def _consolidated_lines(line_table: str) -> str:
+    fk, parent_table, pk = SPECS[line_table].parent
+    return (
+        f"SELECT '{line_table}' AS table_name, count(*) AS row_count FROM ({_clean(line_table)}) l "
+        f"WHERE EXISTS (SELECT 1 FROM ({_surviving_facts(parent_table)}) p WHERE p.{pk} = l.{fk})"
+    )
+
+
+CONSOLIDATED_ROW_COUNTS_SQL = (
+    f"{_IDENTITY} SELECT 'accounts' AS table_name, count(DISTINCT coalesce(EMAIL, '')) AS row_count FROM acc"
+    + "".join(
+        f" UNION ALL SELECT '{n}', count(*) FROM ({_clean(n)}) f JOIN idmap m ON f.NIC = m.id"
+        for n in ("purchase_orders", "invoices", "payments", "refunds")
+    )
+    + "".join(f" UNION ALL {_consolidated_lines(s.name)}" for s in LINE_TABLES)
+)
+
 # ------------------------------------------------------------------ export lines
 
 _HEADER = "(SELECT arg_min(line, file_name) FROM account_export_lines WHERE line_no = 1)"
