@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from billfold.operators import cleaning, identity, parents, remap
+from billfold.operators import cleaning, graph, identity, parents, remap
 from billfold.operators.skew import salted_join
 from billfold.plans import reports
 from billfold.plans.tables import (
@@ -328,3 +328,14 @@ def export_part_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_parts(spark: SparkSession, root: str) -> DataFrame:
     return export_lines.compacted(_lines(spark, root))
+
+
+# ---------------------------------------------------------------- account graphs
+
+
+def fork_chain_roots(spark: SparkSession, root: str) -> DataFrame:
+    return graph.fork_roots(clean_accounts(spark, root))
+
+
+def linked_account_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.linked_accounts(clean_accounts(spark, root))

@@ -328,6 +328,32 @@ CONSOLIDATED_ROW_COUNTS_SQL = (
     + "".join(f" UNION ALL {_consolidated_lines(s.name)}" for s in LINE_TABLES)
 )
 
+# ------------------------------------------------------------------ account graphs
+
+FORK_CHAIN_ROOTS_SQL = (
+    f"WITH RECURSIVE {_ACC}, nodes AS (SELECT DISTINCT NIC AS id FROM acc), "
+    "links AS (SELECT DISTINCT NIC AS id, FORKEDFROMNIC AS parent FROM acc "
+    "WHERE FORKEDFROMNIC <> NIC AND FORKEDFROMNIC IN (SELECT id FROM nodes)), "
+    "pc AS (SELECT id, count(*) AS n, min(parent) AS p FROM links GROUP BY id), "
+    "walk(id, cur, depth) AS (SELECT id, id, 0 FROM nodes UNION ALL "
+    "SELECT w.id, pc.p, w.depth + 1 FROM walk w JOIN pc ON pc.id = w.cur "
+    "WHERE pc.n = 1 AND w.depth < (SELECT count(*) FROM nodes)), "
+    "last AS (SELECT id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY id) "
+    "SELECT last.id, CASE WHEN pc.id IS NULL THEN last.cur END AS root_id, "
+    "CAST(CASE WHEN pc.id IS NULL THEN last.depth END AS INTEGER) AS depth "
+    "FROM last LEFT JOIN pc ON pc.id = last.cur"
+)
+LINKED_ACCOUNT_COMPONENTS_SQL = (
+    f"WITH RECURSIVE {_ACC}, nodes AS (SELECT DISTINCT NIC AS id FROM acc), "
+    "pairs AS (SELECT DISTINCT EMAIL AS e, NIC AS id FROM acc WHERE NOT (EMAIL IS NULL OR trim(EMAIL) IN ('', 'null'))), "
+    "edges AS (SELECT a.id AS u, b.id AS v FROM pairs a JOIN pairs b ON a.e = b.e AND a.id <> b.id "
+    "UNION SELECT NIC, FORKEDFROMNIC FROM acc WHERE FORKEDFROMNIC IN (SELECT id FROM nodes) AND FORKEDFROMNIC <> NIC "
+    "UNION SELECT FORKEDFROMNIC, NIC FROM acc WHERE FORKEDFROMNIC IN (SELECT id FROM nodes) AND FORKEDFROMNIC <> NIC), "
+    "reach(id, other) AS (SELECT id, id FROM nodes UNION SELECT r.id, e.v FROM reach r JOIN edges e ON e.u = r.other) "
+    "SELECT id, first(other ORDER BY length(other), other) AS component_id, count(DISTINCT other) AS component_size "
+    "FROM reach GROUP BY id"
+)
+
 # ------------------------------------------------------------------ export lines
 
 _HEADER = "(SELECT arg_min(line, file_name) FROM account_export_lines WHERE line_no = 1)"
@@ -399,4 +425,6 @@ REFERENCE_SQL = {
     "malformed_export_lines": MALFORMED_EXPORT_LINES_SQL,
     "export_part_inventory": EXPORT_PART_INVENTORY_SQL,
     "compact_parts": COMPACT_PARTS_SQL,
+    "fork_chain_roots": FORK_CHAIN_ROOTS_SQL,
+    "linked_account_components": LINKED_ACCOUNT_COMPONENTS_SQL,
 }
