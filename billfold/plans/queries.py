@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from billfold.operators import cleaning, graph, identity, parents, remap
+from billfold.functions.keys import decimal_cents
+from billfold.operators import cleaning, graph, identity, parents, remap, sketches
 from billfold.operators.skew import salted_join
 from billfold.plans import reports
 from billfold.plans.tables import (
@@ -339,3 +340,34 @@ def fork_chain_roots(spark: SparkSession, root: str) -> DataFrame:
 
 def linked_account_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.linked_accounts(clean_accounts(spark, root))
+
+
+# ---------------------------------------------------------------- people and sketches
+
+
+def same_person_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Person keys (names and postcode) shared by accounts of two or more emails."""
+    accounts = clean_accounts(spark, root).where(
+        F.col("NOM").isNotNull() & F.col("PRENOM").isNotNull() & F.col("ZIP").isNotNull()
+        & ~identity.is_blank_email("EMAIL")
+    )
+    grouped = accounts.groupBy(
+        F.lower(F.trim("NOM")).alias("nom"), F.lower(F.trim("PRENOM")).alias("prenom"), F.trim("ZIP").alias("zip")
+    ).agg(F.count_distinct("EMAIL").alias("n_emails"), F.array_sort(F.collect_set("NIC")).alias("ids"))
+    return grouped.where(F.col("n_emails") >= 2)
+
+
+def approx_distinct_emails_by_country(spark: SparkSession, root: str) -> DataFrame:
+    est = sketches.distinct_estimates(clean_accounts(spark, root), F.col("PAYS"), F.col("EMAIL"))
+    return est.select(F.col("group").alias("pays"), F.col("estimate").alias("est_emails"))
+
+
+def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    totals = (decimal_cents("TOTALTTC") / F.lit(100.0)).cast("double")
+    est = sketches.quantile_estimates(clean_purchase_orders(spark, root), F.col("ZONE"), totals, [0.5, 0.9, 0.99])
+    return est.select(F.col("group").alias("zone"), F.col("q0").alias("p50"), F.col("q1").alias("p90"), F.col("q2").alias("p99"))
+
+
+def approx_heavy_email_groups(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
+    keys = clean_accounts(spark, root).select(identity.exact_email_key().alias("key"))
+    return sketches.heavy_hitters(keys, phi).select(F.col("key").alias("email"), F.col("estimate").alias("est_rows"))

@@ -354,6 +354,13 @@ LINKED_ACCOUNT_COMPONENTS_SQL = (
     "FROM reach GROUP BY id"
 )
 
+SAME_PERSON_CANDIDATES_SQL = (
+    f"WITH {_ACC} SELECT lower(trim(NOM)) AS nom, lower(trim(PRENOM)) AS prenom, trim(ZIP) AS zip, "
+    "count(DISTINCT EMAIL) AS n_emails, list_sort(list(DISTINCT NIC)) AS ids FROM acc "
+    f"WHERE NOM IS NOT NULL AND PRENOM IS NOT NULL AND ZIP IS NOT NULL AND NOT {_BLANK} "
+    "GROUP BY 1, 2, 3 HAVING count(DISTINCT EMAIL) >= 2"
+)
+
 # ------------------------------------------------------------------ export lines
 
 _HEADER = "(SELECT arg_min(line, file_name) FROM account_export_lines WHERE line_no = 1)"
@@ -427,4 +434,5 @@ REFERENCE_SQL = {
     "compact_parts": COMPACT_PARTS_SQL,
     "fork_chain_roots": FORK_CHAIN_ROOTS_SQL,
     "linked_account_components": LINKED_ACCOUNT_COMPONENTS_SQL,
+    "same_person_candidates": SAME_PERSON_CANDIDATES_SQL,
 }
