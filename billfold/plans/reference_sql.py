@@ -304,6 +304,12 @@ LATE_FACT_COUNTS_SQL = " UNION ALL ".join(
     )
 )
 
+DAILY_PAYMENT_TOTALS_SQL = (
+    "SELECT substr(DATE_PAIEMENT, 1, 10) AS day, count(*) AS n_payments, "
+    "CAST(sum(TRY_CAST(AMOUNTINCENTS AS BIGINT)) AS BIGINT) AS amount_cents "
+    f"FROM ({_clean('payments')}) p WHERE ETAT = 'done' GROUP BY 1"
+)
+
 # ------------------------------------------------------------------ whole consolidation
 
 

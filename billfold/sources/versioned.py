@@ -38,6 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when the Hadoop glob ``pattern`` matches at least one path."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def write_versioned(
     spark: SparkSession,
     root: str,
