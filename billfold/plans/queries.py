@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from billfold.functions.keys import decimal_cents
-from billfold.operators import cleaning, graph, identity, parents, remap, sketches
+from billfold.operators import cleaning, graph, identity, matching, parents, remap, sketches
 from billfold.operators.skew import salted_join
 from billfold.plans import reports
 from billfold.plans.tables import (
@@ -371,3 +371,14 @@ def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_email_groups(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
     keys = clean_accounts(spark, root).select(identity.exact_email_key().alias("key"))
     return sketches.heavy_hitters(keys, phi).select(F.col("key").alias("email"), F.col("estimate").alias("est_rows"))
+
+
+# ---------------------------------------------------------------- account matching
+
+
+def account_match_model(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate pairs of accounts with different emails, scored by a model trained
+    on pairs whose answer the accounts themselves give."""
+    accounts = clean_accounts(spark, root)
+    model = matching.train(matching.labeled_pairs(accounts))
+    return matching.score(model, matching.candidate_pairs(accounts))
