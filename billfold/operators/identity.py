@@ -86,7 +86,10 @@ def identity_map(accounts: DataFrame, id_col: str = "NIC", key: Column | None =
     accounts are salted across buckets so a shared email never lands on one task.
     """
     pairs = group_pairs(accounts, id_col, key)
-    m = masters(accounts, id_col, key)
+    # Masters come from the deduplicated pairs, so the accounts are scanned once.
+    m = pairs.groupBy(EMAIL).agg(
+        F.min(election_order(ID)).alias("__m"), F.count(F.lit(1)).alias("n_rows")
+    ).select(EMAIL, F.col("__m.id").alias(MASTER), "n_rows")
     joined = salted_join(pairs, m.select(EMAIL, MASTER), EMAIL, "inner", hot=heavy_groups(m))
     return joined.select(ID, EMAIL, MASTER)
 
