@@ -94,12 +94,11 @@ def integer_value(c: Column | str) -> Column:
 def export_timestamp(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text (no time zone) as seconds; NULL when unreadable.
 
-    The pattern is checked first so that only complete, well-formed values count;
-    the conversion treats the text as UTC wall-clock time, so differences between two
-    values are exact whatever the session time zone.
+    The text is read as UTC wall-clock time, whatever the session time zone, so the
+    difference of two values is their naive difference (no daylight-saving jumps).
+    Only complete, well-formed values count.
     """
     c = _col(c)
     well_formed = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    ts = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
-    seconds = F.unix_timestamp(F.to_utc_timestamp(ts, F.current_timezone()))
-    return F.when(well_formed, seconds)
+    ts = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.when(well_formed, F.unix_seconds(ts))
