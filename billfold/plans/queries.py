@@ -70,7 +70,7 @@ def clean_refund_lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- key reports
 
 
-def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
+def clean_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in and rows kept per export table."""
     return cleaning.union_all(
         [cleaning.row_counts(read_table(spark, root, s.name), s.name, s.keys) for s in EXPORT_TABLES]

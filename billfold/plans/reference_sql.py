@@ -77,7 +77,7 @@ CLEAN_ORDER_LINES_SQL = _clean("order_lines")
 CLEAN_INVOICE_LINES_SQL = _clean("invoice_lines")
 CLEAN_REFUND_LINES_SQL = _clean("refund_lines")
 
-CLEANING_COUNTS_SQL = " UNION ALL ".join(
+CLEAN_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, count(*) AS rows_in, "
     f"count(*) FILTER (WHERE {' AND '.join(_rule(c, r) for c, r in s.keys)}) AS rows_kept FROM {s.name}"
     for s in EXPORT_TABLES
@@ -398,7 +398,7 @@ REFERENCE_SQL = {
     "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "clean_invoice_lines": CLEAN_INVOICE_LINES_SQL,
     "clean_refund_lines": CLEAN_REFUND_LINES_SQL,
-    "cleaning_counts": CLEANING_COUNTS_SQL,
+    "clean_counts": CLEAN_COUNTS_SQL,
     "key_failures_by_column": KEY_FAILURES_BY_COLUMN_SQL,
     "key_format_profile": KEY_FORMAT_PROFILE_SQL,
     "key_value_rules": KEY_VALUE_RULES_SQL,

@@ -64,7 +64,7 @@ def test_rejected_rows_complement_cleaning_on_real_tables(spark, odd):
     from billfold.plans import queries
 
     rejected = queries.rejected_key_rows(spark, odd)
-    counts = {r["table_name"]: r for r in queries.cleaning_counts(spark, odd).collect()}
+    counts = {r["table_name"]: r for r in queries.clean_counts(spark, odd).collect()}
     per_table = {r["table_name"]: r["count"] for r in rejected.groupBy("table_name").count().collect()}
     for name, row in counts.items():
         assert per_table.get(name, 0) + row["rows_kept"] == row["rows_in"]
