@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -143,10 +142,17 @@ def train(labeled: DataFrame, reg_param: float = 0.01) -> PipelineModel:
 
 
 def score(model: PipelineModel, pairs: DataFrame) -> DataFrame:
-    """``id_a``, ``id_b``, ``email_a``, ``email_b``, ``score`` (probability) and ``same_customer``."""
-    scored = model.transform(pair_features(pairs))
-    p = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    """``id_a``, ``id_b``, ``email_a``, ``email_b``, ``score`` (probability) and ``same_customer``.
+
+    The learned weights are applied as a built-in expression (the logistic function of
+    the linear form), so scoring runs in generated code and ships no model object.
+    """
+    regression = model.stages[-1]
+    linear = F.lit(float(regression.intercept))
+    for name, weight in zip(FEATURES, regression.coefficients.toArray()):
+        linear = linear + F.lit(float(weight)) * F.col(name)
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+    return pair_features(pairs).select(
         F.col("a_NIC").alias("id_a"), F.col("b_NIC").alias("id_b"),
         F.col("a_EMAIL").alias("email_a"), F.col("b_EMAIL").alias("email_b"),
         p.alias("score"), (p >= 0.5).alias("same_customer"),

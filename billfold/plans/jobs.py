@@ -15,6 +15,7 @@ the same run id keeps completed outputs and writes only the missing ones.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,7 +29,7 @@ from billfold.operators.skew import salted_join
 from billfold.plans.tables import EXPORT_TABLES, FACT_TABLES, LINE_TABLES
 from billfold.sources.catalog import read_table
 from billfold.sources.csv import COMMA_QUOTE, Dialect, read_csv, write_csv
-from billfold.sources.versioned import new_run_id, write_versioned
+from billfold.sources.versioned import new_run_id, path_exists, versioned_path, write_versioned
 
 COUNTS_SCHEMA = StructType(
     [StructField("table_name", StringType()), StructField("rows_in", LongType()), StructField("rows_kept", LongType())]
@@ -84,11 +85,15 @@ def clean_export(
     """
     run_id = run_id or new_run_id()
     tables = read_exports(spark, input_root, input_format, dialects)
+    existing = [versioned_path(output_root, s.name, run_id) for s in EXPORT_TABLES
+                if path_exists(spark, versioned_path(output_root, s.name, run_id))]
+    if existing:
+        raise FileExistsError(f"outputs already exist: {existing}")
     observations: dict[str, Observation] = {}
     tasks = []
     for spec in EXPORT_TABLES:
         keep = all_keys_pass(spec.keys)
-        obs = Observation(f"clean_{spec.name}_{run_id}")
+        obs = Observation(f"clean_{spec.name}_{uuid.uuid4().hex}")
         observations[spec.name] = obs
         counted = tables[spec.name].observe(
             obs, F.count(F.lit(1)).alias("rows_in"), F.count_if(keep).alias("rows_kept")
@@ -114,7 +119,10 @@ def _write_counted(
     reader: Callable[[str], DataFrame],
 ) -> int:
     """Publish ``df`` as ``NAME_RUN`` unless already complete; return its row count."""
-    obs = Observation(f"rows_{name}_{run_id}")
+    final = versioned_path(output_root, name, run_id)
+    if path_exists(spark, final):
+        return reader(final).count()
+    obs = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("n"))
     path, written = write_versioned(spark, output_root, name, run_id, lambda p: writer(counted, p), skip_existing=True)
     if written:
