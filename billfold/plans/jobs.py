@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from billfold.functions.keys import all_keys_pass
 from billfold.operators import cleaning, identity, parents, remap
 from billfold.operators.skew import salted_join
-from billfold.plans.tables import EXPORT_TABLES, FACT_TABLES, LINE_TABLES
+from billfold.plans.tables import EXPORT_TABLES, FACT_TABLES, LINE_TABLES, REFUND_REMAP_DROPPED, SPECS
 from billfold.sources.catalog import read_table
 from billfold.sources.csv import COMMA_QUOTE, Dialect, read_csv, write_csv
 from billfold.sources.versioned import new_run_id, path_exists, versioned_path, write_versioned
@@ -45,6 +45,7 @@ def read_exports(
     input_root: str,
     input_format: str = "parquet",
     dialects: dict[str, Dialect] | None = None,
+    only: list[str] | None = None,
 ) -> dict[str, DataFrame]:
     """The eight exports as text tables, each checked for its expected columns.
 
@@ -54,6 +55,8 @@ def read_exports(
     """
     tables = {}
     for spec in EXPORT_TABLES:
+        if only is not None and spec.name not in only:
+            continue
         if input_format == "parquet":
             tables[spec.name] = read_table(spark, input_root, spec.name, check_columns=True)
         elif input_format == "csv":
@@ -196,6 +199,74 @@ def consolidate_billing(
     return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
 
 
+def unique_accounts_job(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    run_id: str | None = None,
+    input_format: str = "parquet",
+    dialects: dict[str, Dialect] | None = None,
+) -> str:
+    """Write one account per email group (cleaned accounts) as CSV parts; return the path."""
+    run_id = run_id or new_run_id()
+    accounts = read_exports(spark, input_root, input_format, dialects, only=["accounts"])["accounts"]
+    survivors = identity.survivors(cleaning.clean(accounts, SPECS["accounts"].keys))
+    path, _ = write_versioned(spark, output_root, "accounts_unique", run_id, lambda p: write_csv(survivors, p, COMMA_QUOTE))
+    return path
+
+
+def remap_facts_job(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    run_id: str | None = None,
+    input_format: str = "parquet",
+    dialects: dict[str, Dialect] | None = None,
+) -> DataFrame:
+    """Point the account column of the four fact tables at master accounts.
+
+    The identity map is built once from the cleaned accounts, written as
+    ``identity_map_RUN`` and reused by the four remaps.  Orders, invoices and payments
+    are cleaned first; refunds are remapped as exported, without the unnamed code
+    column.  Each result is written as CSV parts to ``<table>_remapped_RUN``.  Returns
+    ``table_name, row_count``.
+    """
+    run_id = run_id or new_run_id()
+    names = ["accounts"] + [s.name for s in FACT_TABLES]
+    tables = read_exports(spark, input_root, input_format, dialects, only=names)
+    accounts = cleaning.clean(tables["accounts"], SPECS["accounts"].keys)
+    id_map_path, _ = write_versioned(
+        spark, output_root, "identity_map", run_id,
+        lambda p: identity.identity_map(accounts).write.mode("errorifexists").parquet(p),
+        skip_existing=True,
+    )
+    id_map = spark.read.parquet(id_map_path)
+
+    def csv_out(df: DataFrame, path: str) -> None:
+        write_csv(df, path, COMMA_QUOTE)
+
+    def csv_in(path: str) -> DataFrame:
+        return read_csv(spark, path, COMMA_QUOTE)
+
+    counts: dict[str, int] = {}
+    tasks = []
+    for spec in FACT_TABLES:
+        if spec.name == "refunds":
+            fact = tables[spec.name]
+            columns = [c for c in spec.columns if c != REFUND_REMAP_DROPPED]
+        else:
+            fact = cleaning.clean(tables[spec.name], spec.keys)
+            columns = None
+        remapped = remap.remap(fact, id_map, spec.account_column, columns=columns)
+
+        def task(name=f"{spec.name}_remapped", df=remapped) -> None:
+            counts[name] = _write_counted(spark, df, output_root, name, run_id, csv_out, csv_in)
+
+        tasks.append(task)
+    _run_all(tasks)
+    return spark.createDataFrame(sorted(counts.items()), ROW_COUNT_SCHEMA)
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,

@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 NULL_MARKER = "\\N"
@@ -65,18 +66,33 @@ def read_csv(
     dialect: Dialect,
     columns: list[str] | None = None,
     lossless: bool = False,
+    drop_headers: bool = True,
 ) -> DataFrame:
     """Read delimited files with a header into string columns.
 
     Without ``columns`` the names come from the header.  With ``columns`` the header
     of every file is checked against them by position (``enforceSchema=False``), so a
     file whose columns are missing or out of order fails the read instead of
-    silently shifting values.
+    silently shifting values.  Header lines repeated inside files are dropped unless
+    ``drop_headers`` is false.
     """
     reader = csv_reader(spark, dialect, lossless)
     if columns is not None:
         reader = reader.schema(text_schema(columns)).option("enforceSchema", False)
-    return reader.csv(path)
+    table = reader.csv(path)
+    return drop_header_rows(table) if drop_headers else table
+
+
+def drop_header_rows(df: DataFrame) -> DataFrame:
+    """Rows of a parsed table that are not a repeat of its header line.
+
+    Spark's reader drops only the first line of each file; a header repeated inside a
+    file comes through as a row whose every value equals its column name.
+    """
+    is_header = F.lit(True)
+    for c in df.columns:
+        is_header = is_header & F.col(c).eqNullSafe(F.lit(c))
+    return df.where(~is_header)
 
 
 def csv_writer(df: DataFrame, dialect: Dialect = COMMA_QUOTE, lossless: bool = False) -> DataFrameWriter:

@@ -146,3 +146,11 @@ def test_positional_read_matches_python_csv_on_real_lines(spark, sf001):
     for r in queries.positional_read(spark, sf001).where("NOT malformed").collect():
         fields = next(csv.reader([lines[(r["file_name"], r["line_no"])]], quotechar="|"))
         assert [None if f == "" else f for f in fields] == [r[c] for c in ACCOUNT_COLUMNS]
+
+
+def test_repeated_header_rows_are_dropped(spark):
+    folder = _write_parts(_fresh(), {"a.csv": "ID;A\n1;x\nID;A\n2;y\n", "b.csv": "ID;A\n3;ID\n"})
+    rows = sorted(tuple(r) for r in read_csv(spark, folder, SEMICOLON_PIPE).collect())
+    assert rows == [("1", "x"), ("2", "y"), ("3", "ID")]
+    kept = read_csv(spark, folder, SEMICOLON_PIPE, drop_headers=False).count()
+    assert kept == 4

@@ -56,3 +56,18 @@ def test_clean_export_writes_one_file_per_table_and_never_overwrites(spark, sf00
         assert len(files) == 1
     with pytest.raises(FileExistsError):
         jobs.clean_export(spark, sf001, out, run_id="5")
+
+
+def test_remap_job_matches_the_remap_queries(spark, sf001):
+    from billfold.plans import queries
+
+    out = _fresh()
+    counts = {r["table_name"]: r["row_count"] for r in jobs.remap_facts_job(spark, sf001, out, run_id="2").collect()}
+    assert counts == {
+        "purchase_orders_remapped": queries.remap_orders(spark, sf001).count(),
+        "invoices_remapped": queries.remap_invoices(spark, sf001).count(),
+        "payments_remapped": queries.remap_payments(spark, sf001).count(),
+        "refunds_remapped": queries.remap_refunds(spark, sf001).count(),
+    }
+    path = jobs.unique_accounts_job(spark, sf001, out, run_id="2")
+    assert spark.read.option("header", True).csv(path).count() == queries.unique_accounts(spark, sf001).count()
