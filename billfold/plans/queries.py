@@ -189,6 +189,20 @@ def remap_order_contacts(spark: SparkSession, root: str) -> DataFrame:
     return remap.remap_references(clean_purchase_orders(spark, root), identity_map(spark, root), ORDER_ACCOUNT_REFERENCES)
 
 
+def remap_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per fact table, rows and amounts going into and coming out of the remap."""
+    id_map = identity_map(spark, root)
+    sources = [
+        (clean_purchase_orders(spark, root), "purchase_orders", decimal_cents("TOTALTTC")),
+        (clean_invoices(spark, root), "invoices", decimal_cents("TOTALHT")),
+        (clean_payments(spark, root), "payments", F.col("AMOUNTINCENTS").try_cast("bigint")),
+        (read_table(spark, root, "refunds"), "refunds", decimal_cents("TOTALPRICE")),
+    ]
+    return cleaning.union_all(
+        [reports.remap_reconciliation(fact, id_map, name, "NIC", cents) for fact, name, cents in sources]
+    )
+
+
 def unmatched_facts(spark: SparkSession, root: str) -> DataFrame:
     ids = clean_accounts(spark, root).select(F.col("NIC").alias("id"))
     frames = []

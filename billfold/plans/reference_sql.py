@@ -205,6 +205,18 @@ UNMATCHED_FACTS_SQL = f"WITH {_ACC} " + " UNION ALL ".join(
     "WHERE NOT EXISTS (SELECT 1 FROM acc WHERE acc.NIC = f.NIC) GROUP BY f.NIC"
     for n in ("purchase_orders", "invoices", "payments")
 )
+REMAP_AMOUNT_RECONCILIATION_SQL = f"{_IDENTITY}, k AS (SELECT id, count(*) AS k FROM idmap GROUP BY id) " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_in, count(k.k) AS rows_matched, "
+    "CAST(coalesce(sum(k.k), 0) AS BIGINT) AS rows_out, "
+    f"CAST(sum({amount}) AS BIGINT) AS amount_in_cents, CAST(sum({amount} * k.k) AS BIGINT) AS amount_out_cents "
+    f"FROM ({source}) f LEFT JOIN k ON f.NIC = k.id"
+    for name, source, amount in (
+        ("purchase_orders", _clean("purchase_orders"), _cents("f.TOTALTTC")),
+        ("invoices", _clean("invoices"), _cents("f.TOTALHT")),
+        ("payments", _clean("payments"), "TRY_CAST(f.AMOUNTINCENTS AS BIGINT)"),
+        ("refunds", "SELECT * FROM refunds", _cents("f.TOTALPRICE")),
+    )
+)
 PAYMENT_EMAIL_MISMATCH_SQL = (
     f"WITH {_ACC}, {_PAIRS}, p AS ({_clean('payments')}) "
     "SELECT p.CLEPAIEMENT AS payment_id, p.NIC AS account_id, p.EMAIL AS payment_email, pr.email AS account_email "
@@ -420,6 +432,7 @@ REFERENCE_SQL = {
     "remap_orders_keep_unmatched": REMAP_ORDERS_KEEP_UNMATCHED_SQL,
     "remap_order_contacts": REMAP_ORDER_CONTACTS_SQL,
     "unmatched_facts": UNMATCHED_FACTS_SQL,
+    "remap_amount_reconciliation": REMAP_AMOUNT_RECONCILIATION_SQL,
     "payment_email_mismatch": PAYMENT_EMAIL_MISMATCH_SQL,
     "order_lines_with_parent": ORDER_LINES_WITH_PARENT_SQL,
     "invoice_lines_with_parent": INVOICE_LINES_WITH_PARENT_SQL,

@@ -127,3 +127,30 @@ def lateness(fact: DataFrame, table_name: str, export_col: str, business_col: st
         F.count_if(F.col("delay") > SECONDS_PER_DAY).alias("n_late"),
         F.max("delay").cast("bigint").alias("max_delay_seconds"),
     ).select(F.lit(table_name).alias("table_name"), "n_rows", "n_late", "max_delay_seconds")
+
+
+def remap_reconciliation(fact: DataFrame, id_map: DataFrame, table_name: str, account_column: str, cents) -> DataFrame:
+    """Rows and amounts of ``fact`` before and after remapping its account column.
+
+    One row: ``rows_in``, ``rows_matched`` (account found in the map), ``rows_out``
+    (each matched row once per email group holding its id), ``amount_in_cents`` and
+    ``amount_out_cents``.  Facts are aggregated per account id first, so the join only
+    sees one row per id.
+    """
+    totals = per_id(fact, account_column, n=F.count(F.lit(1)), cents=F.sum(cents))
+    groups = id_map.groupBy(ID).agg(F.count(F.lit(1)).alias("k"))
+    joined = totals.join(groups, ID, "left")
+    return joined.agg(
+        F.sum("n").cast("bigint").alias("rows_in"),
+        F.sum(F.when(F.col("k").isNotNull(), F.col("n"))).cast("bigint").alias("rows_matched"),
+        F.sum(F.col("n") * F.coalesce(F.col("k"), F.lit(0))).cast("bigint").alias("rows_out"),
+        F.sum("cents").cast("bigint").alias("amount_in_cents"),
+        F.sum(F.col("cents") * F.col("k")).cast("bigint").alias("amount_out_cents"),
+    ).select(
+        F.lit(table_name).alias("table_name"),
+        F.coalesce("rows_in", F.lit(0)).alias("rows_in"),
+        F.coalesce("rows_matched", F.lit(0)).alias("rows_matched"),
+        F.coalesce("rows_out", F.lit(0)).alias("rows_out"),
+        "amount_in_cents",
+        "amount_out_cents",
+    )
