@@ -37,7 +37,7 @@ COUNTS_SCHEMA = StructType(
 ROW_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 # Concurrent output writes: each is its own Spark job, so single-writer stages overlap.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 
 def read_exports(
