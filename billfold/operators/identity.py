@@ -49,10 +49,17 @@ def normalized_email_key(email: Column | str = "EMAIL") -> Column:
     return F.lower(F.trim(email))
 
 
-def election_order(id_col: Column | str = "NIC") -> Column:
-    """The struct whose minimum is the master: (length, id)."""
+def election_order(id_col: Column | str = "NIC", order_by: list[Column] | None = None) -> Column:
+    """The struct whose minimum is the master: (``order_by``..., length, id).
+
+    ``order_by`` puts business columns first, such as the creation date to keep the
+    oldest account; NULLs sort first in a minimum, so wrap such columns in
+    ``coalesce`` when a missing value should lose.  Without it the rule is
+    (length, id).
+    """
     id_col = F.col(id_col) if isinstance(id_col, str) else id_col
-    return F.struct(F.length(id_col).alias("len"), id_col.alias("id"))
+    first = [c.alias(f"k{i}") for i, c in enumerate(order_by or [])]
+    return F.struct(*first, F.length(id_col).alias("len"), id_col.alias("id"))
 
 
 def group_pairs(accounts: DataFrame, id_col: str = "NIC", key: Column | None = None) -> DataFrame:
@@ -61,13 +68,15 @@ def group_pairs(accounts: DataFrame, id_col: str = "NIC", key: Column | None = N
     return accounts.select(key.alias(EMAIL), F.col(id_col).alias(ID)).distinct()
 
 
-def masters(accounts: DataFrame, id_col: str = "NIC", key: Column | None = None) -> DataFrame:
+def masters(
+    accounts: DataFrame, id_col: str = "NIC", key: Column | None = None, order_by: list[Column] | None = None
+) -> DataFrame:
     """One row per email group: ``email``, ``master_id`` and ``n_rows`` (account rows)."""
     key = exact_email_key() if key is None else key
     return (
         accounts.groupBy(key.alias(EMAIL))
         .agg(
-            F.min(election_order(id_col)).alias("__m"),
+            F.min(election_order(id_col, order_by)).alias("__m"),
             F.count(F.lit(1)).alias("n_rows"),
         )
         .select(EMAIL, F.col("__m.id").alias(MASTER), "n_rows")
@@ -79,24 +88,29 @@ def heavy_groups(master_table: DataFrame, top_k: int = HOT_KEYS) -> DataFrame:
     return master_table.orderBy(F.desc("n_rows"), F.asc(EMAIL)).limit(top_k).select(EMAIL)
 
 
-def identity_map(accounts: DataFrame, id_col: str = "NIC", key: Column | None = None) -> DataFrame:
+def identity_map(
+    accounts: DataFrame, id_col: str = "NIC", key: Column | None = None, order_by: list[Column] | None = None
+) -> DataFrame:
     """One row per distinct (id, email group): ``id``, ``email``, ``master_id``.
 
     Pairs are joined to their group's master on the email.  The groups holding most
     accounts are salted across buckets so a shared email never lands on one task.
     """
     pairs = group_pairs(accounts, id_col, key)
-    # Masters come from the deduplicated pairs, so the accounts are scanned once.
-    m = pairs.groupBy(EMAIL).agg(
-        F.min(election_order(ID)).alias("__m"), F.count(F.lit(1)).alias("n_rows")
-    ).select(EMAIL, F.col("__m.id").alias(MASTER), "n_rows")
+    if order_by:
+        m = masters(accounts, id_col, key, order_by)
+    else:
+        # Masters come from the deduplicated pairs, so the accounts are scanned once.
+        m = pairs.groupBy(EMAIL).agg(
+            F.min(election_order(ID)).alias("__m"), F.count(F.lit(1)).alias("n_rows")
+        ).select(EMAIL, F.col("__m.id").alias(MASTER), "n_rows")
     joined = salted_join(pairs, m.select(EMAIL, MASTER), EMAIL, "inner", hot=heavy_groups(m))
     return joined.select(ID, EMAIL, MASTER)
 
 
-def email_masters(accounts: DataFrame, id_col: str = "NIC") -> DataFrame:
+def email_masters(accounts: DataFrame, id_col: str = "NIC", order_by: list[Column] | None = None) -> DataFrame:
     """``email``, ``master_id`` per group."""
-    return masters(accounts, id_col).select(EMAIL, MASTER)
+    return masters(accounts, id_col, order_by=order_by).select(EMAIL, MASTER)
 
 
 def moved_ids(id_map: DataFrame) -> DataFrame:
@@ -134,6 +148,7 @@ def survivors(
     id_col: str = "NIC",
     group_cols: list[Column] | None = None,
     merged_ids: bool = False,
+    order_by: list[Column] | None = None,
 ) -> DataFrame:
     """One whole, unchanged account row per group: the row of the group's master.
 
@@ -143,7 +158,7 @@ def survivors(
     """
     group_cols = [exact_email_key().alias("__g")] if group_cols is None else group_cols
     columns = accounts.columns
-    best = F.min(F.struct(election_order(id_col).alias("__o"), F.struct(*columns).alias("__r")))
+    best = F.min(F.struct(election_order(id_col, order_by).alias("__o"), F.struct(*columns).alias("__r")))
     aggs = [best.alias("__b")]
     if merged_ids:
         aggs.append(F.collect_set(F.col(id_col)).alias("__ids"))

@@ -128,3 +128,14 @@ def test_parent_checks(spark):
     assert kept == [("1", "100"), ("2", "100")]
     orphans = sorted(parents.orphans(lines, orders, "t", "CLE", "P", "K").select("line_key").collect())
     assert [r[0] for r in orphans] == ["3", "3", "4"]
+
+
+def test_business_order_goes_before_the_id_rule(spark):
+    # Made-up accounts of one email with creation dates; the oldest should win.
+    rows = [("a@x", "9", "2015-01-01"), ("a@x", "10", "2012-05-01"), ("a@x", "11", None)]
+    acc = spark.createDataFrame(rows, "EMAIL string, NIC string, DATE_CREATION string")
+    oldest = [F.coalesce(F.col("DATE_CREATION"), F.lit("9999"))]
+    assert identity.email_masters(acc, order_by=oldest).first()["master_id"] == "10"
+    assert {r["master_id"] for r in identity.identity_map(acc, order_by=oldest).collect()} == {"10"}
+    assert identity.survivors(acc, order_by=oldest).first()["NIC"] == "10"
+    assert identity.email_masters(acc).first()["master_id"] == "9"
