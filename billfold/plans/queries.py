@@ -143,6 +143,19 @@ def unique_accounts_normalized_email(spark: SparkSession, root: str) -> DataFram
     return identity.survivors(clean_accounts(spark, root), group_cols=identity.normalized_group())
 
 
+def unique_accounts_earliest_master(spark: SparkSession, root: str) -> DataFrame:
+    """One account per email whose master is the earliest-created account.
+
+    Creation dates are ``YYYY-MM-DD...`` text, which sorts in time order; a missing or
+    unreadable date (such as ``0000-00-00 00:00:00``) ranks after every readable one,
+    and ties fall back to the usual (length, id) rule.
+    """
+    created = F.col("DATE_CREATION")
+    readable = created.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & ~created.startswith("0000")
+    date = F.when(readable, created)
+    return identity.survivors(clean_accounts(spark, root), order_by=[date.isNull(), date])
+
+
 def accounts_with_merged_ids(spark: SparkSession, root: str) -> DataFrame:
     return identity.survivors(clean_accounts(spark, root), merged_ids=True)
 

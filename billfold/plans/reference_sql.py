@@ -158,6 +158,14 @@ UNIQUE_ACCOUNTS_BLANKS_SEPARATE_SQL = _survivors(
 UNIQUE_ACCOUNTS_NORMALIZED_EMAIL_SQL = _survivors(
     f"CASE WHEN {_NORM_BLANK} THEN NULL ELSE {_NORM} END, CASE WHEN {_NORM_BLANK} THEN NIC END"
 )
+_CREATED = (
+    "CASE WHEN regexp_matches(DATE_CREATION, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND NOT starts_with(DATE_CREATION, '0000') THEN DATE_CREATION END"
+)
+UNIQUE_ACCOUNTS_EARLIEST_MASTER_SQL = (
+    f"WITH {_ACC} SELECT {_cols(ACCOUNT_COLUMNS)} FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY {_EXACT} ORDER BY ({_CREATED}) IS NULL, {_CREATED}, {_ROW_ORDER}) AS rn FROM acc) r WHERE rn = 1"
+)
 ACCOUNTS_WITH_MERGED_IDS_SQL = (
     f"WITH {_ACC}, {_PAIRS}, {_MASTERS}, {_IDMAP}, "
     f"u AS ({_survivor_rows(_EXACT)}), "
@@ -424,6 +432,7 @@ REFERENCE_SQL = {
     "unique_accounts_blanks_separate": UNIQUE_ACCOUNTS_BLANKS_SEPARATE_SQL,
     "unique_accounts_normalized_email": UNIQUE_ACCOUNTS_NORMALIZED_EMAIL_SQL,
     "accounts_with_merged_ids": ACCOUNTS_WITH_MERGED_IDS_SQL,
+    "unique_accounts_earliest_master": UNIQUE_ACCOUNTS_EARLIEST_MASTER_SQL,
     "heavy_email_groups": HEAVY_EMAIL_GROUPS_SQL,
     "remap_orders": REMAP_ORDERS_SQL,
     "remap_invoices": REMAP_INVOICES_SQL,
