@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from billfold.functions.keys import all_keys_pass, integer_value, key_rule
 from billfold.operators.identity import ID, MASTER
+from billfold.operators.skew import salted_join
 from billfold.plans.tables import PAYMENTS
 from billfold.streaming.common import BATCH_ID, publish_batch, read_batches, read_stream, start_batch_sink, start_file_sink
 
@@ -49,19 +50,27 @@ def remap_payments_stream(
     checkpoint_root: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    hot_ids: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Append cleaned payments with ``NIC`` replaced by the master to ``target``.
 
     ``id_map`` (``id``, ``master_id``; one row per id and email group) is a static
     table built once from the cleaned accounts; each micro-batch joins against it.
-    Cleaned payments whose account is unknown go to ``unmatched``.
+    ``hot_ids`` is an optional static, bounded set of account ids known to own many
+    payments (for instance ``hot_keys`` over past payments, column ``NIC``); their rows
+    are spread over salt buckets inside every micro-batch.  Cleaned payments whose
+    account is unknown go to ``unmatched``.
     """
     stream = read_stream(spark, source, PAYMENTS.columns, files_per_batch).where(all_keys_pass(PAYMENTS.keys))
     lookup = id_map.select(F.col(ID).alias("NIC"), F.col(MASTER).alias("__master"))
-    remapped = stream.join(lookup, "NIC", "inner").select(
-        *[F.col("__master").alias(c) if c == "NIC" else F.col(c) for c in PAYMENTS.columns]
-    )
-    missing = stream.join(lookup, "NIC", "left_anti").select(*PAYMENTS.columns)
+    if hot_ids is None:
+        joined = stream.join(lookup, "NIC", "inner")
+        missing = stream.join(lookup, "NIC", "left_anti")
+    else:
+        joined = salted_join(stream, lookup, "NIC", "inner", hot=hot_ids)
+        missing = salted_join(stream, lookup, "NIC", "left_anti", hot=hot_ids)
+    remapped = joined.select(*[F.col("__master").alias(c) if c == "NIC" else F.col(c) for c in PAYMENTS.columns])
+    missing = missing.select(*PAYMENTS.columns)
     return [
         start_file_sink(remapped, target, f"{checkpoint_root}/remapped", available_now),
         start_file_sink(missing, unmatched, f"{checkpoint_root}/unmatched", available_now),
