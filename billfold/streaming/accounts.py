@@ -33,6 +33,7 @@ def upsert_accounts_stream(
     checkpoint: str,
     available_now: bool = True,
     files_per_batch: int | None = 1,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain one whole account row per email group as batches arrive.
 
@@ -52,7 +53,9 @@ def upsert_accounts_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         publish_batch(spark, changes, batch_id, batch)
 
-    return start_batch_sink(rows, checkpoint, handle, output_mode="update", available_now=available_now)
+    return start_batch_sink(
+        rows, checkpoint, handle, output_mode="update", available_now=available_now, partitions=partitions
+    )
 
 
 def current_unique_accounts(spark: SparkSession, changes: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,39 @@ def read_stream(spark: SparkSession, path: str, columns: list[str], files_per_ba
     return reader.parquet(path)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a streaming query with ``n`` shuffle (state) partitions.
+
+    A stateful query keeps the partition count it first started with, recorded in its
+    checkpoint, so the setting only matters while the query starts; the session's
+    own value is restored right after.  ``None`` keeps the session's value.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_file_sink(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append ``df`` to Parquet files at ``path`` (exactly once via the sink's log)."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 def publish_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> bool:
@@ -63,8 +90,10 @@ def start_batch_sink(
     output_mode: str = "append",
     available_now: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``handle(batch_df, batch_id)`` for every micro-batch."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()

@@ -19,6 +19,7 @@ def parent_check_stream(
     checkpoint: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append to ``target`` every cleaned line whose cleaned parent order has arrived.
 
@@ -27,6 +28,7 @@ def parent_check_stream(
     order waits in the join state; when the order arrives the line is released, once
     per occurrence of the line.  A repeated order matches nothing new because it was
     deduplicated.  All state is in the checkpoint, so restarts resume the wait.
+    ``partitions`` sets the state partitions when the query first starts.
     """
     fk = ORDER_LINES.parent[0]
     lines = read_stream(spark, lines_source, ORDER_LINES.columns, files_per_batch).where(all_keys_pass(ORDER_LINES.keys))
@@ -37,7 +39,7 @@ def parent_check_stream(
         .dropDuplicates(["__parent"])
     )
     released = lines.join(orders, lines[fk] == orders["__parent"], "inner").select(*ORDER_LINES.columns)
-    return start_file_sink(released, target, checkpoint, available_now)
+    return start_file_sink(released, target, checkpoint, available_now, partitions=partitions)
 
 
 def waiting_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def daily_totals_stream(
     checkpoint: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-day totals of completed payments, late rows included.
 
@@ -104,7 +105,9 @@ def daily_totals_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         publish_batch(spark, changes, batch_id, batch)
 
-    return start_batch_sink(totals, checkpoint, handle, output_mode="update", available_now=available_now)
+    return start_batch_sink(
+        totals, checkpoint, handle, output_mode="update", available_now=available_now, partitions=partitions
+    )
 
 
 def current_daily_totals(spark: SparkSession, changes: str) -> DataFrame:
