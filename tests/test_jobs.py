@@ -71,3 +71,29 @@ def test_remap_job_matches_the_remap_queries(spark, sf001):
     }
     path = jobs.unique_accounts_job(spark, sf001, out, run_id="2")
     assert spark.read.option("header", True).csv(path).count() == queries.unique_accounts(spark, sf001).count()
+
+
+def test_consolidation_from_delimited_exports(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from billfold.sources.csv import COMMA_PIPE, SEMICOLON_PIPE, write_csv
+
+    semicolon = {"purchase_orders", "refunds", "order_lines", "invoice_lines", "refund_lines"}
+    exports = _fresh()
+    dialects = {}
+    from billfold.plans.tables import EXPORT_TABLES
+
+    for spec in EXPORT_TABLES:
+        dialect = SEMICOLON_PIPE if spec.name in semicolon else COMMA_PIPE
+        dialects[spec.name] = dialect
+        write_csv(spark.read.parquet(f"{sf001}/{spec.name}.parquet"), f"{exports}/{spec.name}", dialect)
+    from_csv = jobs.consolidate_billing(spark, exports, _fresh(), run_id="c", input_format="csv", dialects=dialects)
+    # A delimited export cannot tell '' from NULL: both are an empty field, read as NULL.
+    as_read = _fresh()
+    for spec in EXPORT_TABLES:
+        df = spark.read.parquet(f"{sf001}/{spec.name}.parquet")
+        df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns]).write.parquet(
+            f"{as_read}/{spec.name}.parquet"
+        )
+    from_parquet = jobs.consolidate_billing(spark, as_read, _fresh(), run_id="p")
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
