@@ -88,8 +88,13 @@ def apply_account_batch(spark: SparkSession, root: str, batch: DataFrame, batch_
     """
     accounts = batch.where(all_keys_pass(ACCOUNTS.keys)).persist()
     try:
+        # Only the groups this batch touches matter; the logs are narrowed to them
+        # before anything is shuffled, so a batch costs in proportion to its groups.
+        touched = accounts.select(exact_email_key().alias(EMAIL)).distinct()
         pairs_log = read_batches(spark, f"{root}/pairs", PAIRS_SCHEMA).where(F.col(BATCH_ID) < batch_id)
         masters_log = read_batches(spark, f"{root}/masters", MASTERS_SCHEMA).where(F.col(BATCH_ID) < batch_id)
+        pairs_log = pairs_log.join(touched, EMAIL, "left_semi")
+        masters_log = masters_log.join(touched, EMAIL, "left_semi")
         known_pairs = pairs_log.select(EMAIL, ID)
 
         seen = accounts.select(exact_email_key().alias(EMAIL), F.col("NIC").alias(ID)).distinct()
