@@ -39,14 +39,26 @@ def id_key(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID))
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Differences of neighbours, byte by byte: mostly zeros, which the shuffle's codec removes."""
-    return np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """Small numbers byte by byte: mostly zeros, which the shuffle's codec removes."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+def _values(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def pack(docs: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes]:
+    """Document ids as steps from entry to entry, starts as steps within their document."""
+    before = np.append(0, np.where(docs[1:] == docs[:-1], starts[:-1], 0))[: len(starts)]
+    return _planes(np.diff(docs, prepend=0)), _planes(starts - before)
+
+
+def unpack(docs: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    keys, steps = np.cumsum(_values(docs)), _values(starts)
+    head = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    total = np.cumsum(steps)
+    return keys, total - (total - steps)[head][np.cumsum(head) - 1]
 
 
 def blocks(batches: Iterable[pa.RecordBatch], entries_of: Callable[[bytes], tuple[np.ndarray, np.ndarray]]) -> Iterator[Entries]:
@@ -119,15 +131,16 @@ def _rows(group: np.ndarray, docs: np.ndarray, starts: np.ndarray, names: np.nda
     for at, (d, s) in dealt(group, [docs, starts]):
         out["part"].append(int(group[at[0]]))
         out["names"].append(None if names is None else names[at].tobytes())
-        out["docs"].append(pack(d))
-        out["starts"].append(pack(s))
+        for name, packed in zip(("docs", "starts"), pack(d, s), strict=True):
+            out[name].append(packed)
     types = {"part": pa.int64(), "names": pa.binary(), "docs": pa.binary(), "starts": pa.binary()}
     return pa.record_batch({k: pa.array(v, types[k]) for k, v in out.items()})
 
 
 def _entries(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     none = np.empty(0, dtype=np.int64)
-    return np.concatenate([none, *(unpack(r["docs"]) for r in rows)]), np.concatenate([none, *(unpack(r["starts"]) for r in rows)])
+    docs, starts = zip((none, none), *(unpack(r["docs"], r["starts"]) for r in rows), strict=True)
+    return np.concatenate(docs), np.concatenate(starts)
 
 
 def merged_runs(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
