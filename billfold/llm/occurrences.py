@@ -27,6 +27,8 @@ BLOCK_ENTRIES = 1 << 20
 NO_ID = -(1 << 63)
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: Gives a text's names and starts; further columns follow the text.
+EntriesOf = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
 def groups_for(docs: DataFrame, text: str = "text") -> int:
@@ -61,7 +63,7 @@ def unpack(docs: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
     return keys, total - (total - steps)[head][np.cumsum(head) - 1]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], entries_of: Callable[[bytes], tuple[np.ndarray, np.ndarray]]) -> Iterator[Entries]:
+def blocks(batches: Iterable[pa.RecordBatch], entries_of: EntriesOf) -> Iterator[Entries]:
     """Names, document ids and starts of many texts at a time, in order of id and start."""
     held: list[tuple[int, np.ndarray, np.ndarray]] = []
     size = 0
@@ -77,8 +79,9 @@ def blocks(batches: Iterable[pa.RecordBatch], entries_of: Callable[[bytes], tupl
         return out
 
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-            names, starts = entries_of(text or b"")
+        texts, more = batch.column(1).cast(pa.binary()), batch.columns[2:]
+        for doc, text, *values in zip(*(c.to_pylist() for c in (batch.column(0), texts, *more)), strict=True):
+            names, starts = entries_of(text or b"", *values)
             if len(names):
                 held.append((doc, names, starts))
                 size += len(names)
@@ -122,11 +125,15 @@ def group_of(names: np.ndarray, groups: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
 
 
+def doc_group(docs: np.ndarray, groups: int) -> np.ndarray:
+    return group_of(mix(docs.view(np.uint64)), groups)
+
+
 PACKED = "part bigint, names binary, docs binary, starts binary"
 RUNS = "doc_key bigint, begins array<bigint>, ends array<bigint>"
 
 
-def _rows(group: np.ndarray, docs: np.ndarray, starts: np.ndarray, names: np.ndarray | None = None) -> pa.RecordBatch:
+def packed_rows(group: np.ndarray, docs: np.ndarray, starts: np.ndarray, names: np.ndarray | None = None) -> pa.RecordBatch:
     out: dict[str, list] = {"part": [], "names": [], "docs": [], "starts": []}
     for at, (d, s) in dealt(group, [docs, starts]):
         out["part"].append(int(group[at[0]]))
@@ -137,7 +144,7 @@ def _rows(group: np.ndarray, docs: np.ndarray, starts: np.ndarray, names: np.nda
     return pa.record_batch({k: pa.array(v, types[k]) for k, v in out.items()})
 
 
-def _entries(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+def entries_in(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     none = np.empty(0, dtype=np.int64)
     docs, starts = zip((none, none), *(unpack(r["docs"], r["starts"]) for r in rows), strict=True)
     return np.concatenate(docs), np.concatenate(starts)
@@ -159,34 +166,36 @@ def merged_runs(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Ta
     return pa.table({"doc_key": pa.array(docs[new_doc]), "begins": lists[0], "ends": lists[1]})
 
 
-def repeated_runs(docs: DataFrame, entries_of: Callable[[bytes], tuple[np.ndarray, np.ndarray]], width: int, groups: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, entries_of: EntriesOf, width: int, groups: int, everywhere: bool = False) -> DataFrame:
     """Intervals covered by strings of ``width`` items that also start at an earlier place.
 
     ``docs`` has a document key and a text; ``entries_of`` gives a text's names and starts.
-    Places are ordered by document key, then start.  Returns ``doc_key``, ``begins`` and
-    ``ends`` for the documents that have such intervals.
+    Places are ordered by document key, then start; ``everywhere`` also counts the first
+    place of a repeated string.  Returns ``doc_key``, ``begins`` and ``ends`` for the
+    documents that have such intervals.
     """
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, keys, starts in blocks(batches, entries_of):
-            later, _ = later_places(names, keys, starts)
-            yield _rows(group_of(names[~later], groups), keys[~later], starts[~later], names[~later])
-            yield _rows(group_of(mix(keys[later].view(np.uint64)), groups), keys[later], starts[later])
+            later, repeated = later_places(names, keys, starts)
+            known = repeated if everywhere else later
+            yield packed_rows(group_of(names[~later], groups), keys[~later], starts[~later], names[~later])
+            yield packed_rows(doc_group(keys[known], groups), keys[known], starts[known])
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        known = _entries([r for r in rows if r["names"] is None])
+        known = entries_in([r for r in rows if r["names"] is None])
         rows = [r for r in rows if r["names"] is not None]
-        keys, starts = _entries(rows)
+        keys, starts = entries_in(rows)
         names = np.frombuffer(b"".join(r["names"] for r in rows), dtype=np.uint64)
-        later, _ = later_places(names, keys, starts)
-        keys, starts = np.concatenate([known[0], keys[later]]), np.concatenate([known[1], starts[later]])
+        found = later_places(names, keys, starts)[everywhere]
+        keys, starts = np.concatenate([known[0], keys[found]]), np.concatenate([known[1], starts[found]])
         order = np.lexsort((starts, keys))
         keys, starts = keys[order], starts[order]
-        return pa.Table.from_batches([_rows(group_of(mix(keys.view(np.uint64)), groups), keys, starts)])
+        return pa.Table.from_batches([packed_rows(doc_group(keys, groups), keys, starts)])
 
     def merge(table: pa.Table) -> pa.Table:
-        keys, starts = _entries(table.to_pylist())
+        keys, starts = entries_in(table.to_pylist())
         return merged_runs(keys, starts, starts + width)
 
     packed = docs.mapInArrow(scatter, PACKED)
@@ -210,7 +219,7 @@ def stars(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = new
 
 
-def sharing(docs: DataFrame, entries_of: Callable[[bytes], tuple[np.ndarray, np.ndarray]], groups: int) -> DataFrame:
+def sharing(docs: DataFrame, entries_of: EntriesOf, groups: int) -> DataFrame:
     """Links ``u``, ``v`` that connect all documents having a name in common.
 
     Documents are joined to the smallest one with the same name, never pair by pair.
@@ -228,14 +237,14 @@ def sharing(docs: DataFrame, entries_of: Callable[[bytes], tuple[np.ndarray, np.
         for names, keys, _ in blocks(batches, entries_of):
             first, u, v = links(names, keys)
             first.sort()
-            yield _rows(group_of(names[first], groups), keys[first], np.zeros(len(first), np.int64), names[first])
-            yield _rows(group_of(mix(v.view(np.uint64)), groups), u, v)
+            yield packed_rows(group_of(names[first], groups), keys[first], np.zeros(len(first), np.int64), names[first])
+            yield packed_rows(doc_group(v, groups), u, v)
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        known = _entries([r for r in rows if r["names"] is None])
+        known = entries_in([r for r in rows if r["names"] is None])
         rows = [r for r in rows if r["names"] is not None]
-        _, u, v = links(np.frombuffer(b"".join(r["names"] for r in rows), dtype=np.uint64), _entries(rows)[0])
+        _, u, v = links(np.frombuffer(b"".join(r["names"] for r in rows), dtype=np.uint64), entries_in(rows)[0])
         u, v = stars(np.concatenate([u, known[0]]), np.concatenate([v, known[1]]))
         return pa.table({"u": u[u != v], "v": v[u != v]})
 
