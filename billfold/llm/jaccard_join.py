@@ -153,7 +153,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
 
     sets = _sets(texts, size).checkpoint()
     firsts = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_key").alias("first"), F.max("n_shingles").alias("n"))
-    families = _components(sharing(texts, parts, groups_for(docs))).join(firsts.select(F.col("first").alias("k"), "n").distinct(), "k")
+    alike = sharing(texts, parts, groups_for(docs)).checkpoint()
+    families = _components(alike).join(firsts.select(F.col("first").alias("k"), "n").distinct(), "k")
     # A shingle takes about as many bytes as the text that it adds.
     weight = families.groupBy("component").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"), F.count("*").alias("members"))
     n_units = max(1, (families.agg(F.sum("n")).first()[0] or 0) * 8 // BLOCK_BYTES)
