@@ -25,7 +25,7 @@ NUMERIC = "numeric"
 LITERAL = "literal"
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number is nonzero when it holds at least one digit from 1 to 9.
 NONZERO_DIGIT_PATTERN = r"[1-9]"
 
@@ -83,7 +83,7 @@ def all_keys_pass(keys: list[tuple[str, str]]) -> Column:
 def decimal_cents(c: Column | str) -> Column:
     """Decimal text (such as ``12.34``) as integer cents; NULL when unreadable."""
     amount = _col(c).try_cast("decimal(20,2)")
-    return (amount * F.lit(100)).cast("bigint")
+    return (amount * F.lit(100)).try_cast("bigint")
 
 
 def integer_value(c: Column | str) -> Column:

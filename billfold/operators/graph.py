@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from billfold.operators.identity import is_blank_email
 from billfold.operators.skew import salted_join
 
-MAX_ROUNDS = 64
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode a temporary one is set if none is."""
@@ -93,7 +91,7 @@ def fork_roots(accounts: DataFrame, id_col: str = "NIC", parent_col: str = "FORK
     n_nodes = max(state.count(), 1)
     rounds = 0
     while state.where(F.col("kind") == "step").limit(1).count() > 0:
-        if 2**rounds >= n_nodes or rounds >= MAX_ROUNDS:
+        if 2**rounds >= n_nodes:
             # After r rounds every active id has followed 2^r links; a chain without
             # a cycle has fewer links than there are ids.
             state = state.select(
@@ -163,7 +161,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _cut(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     seen = _fingerprint(current)
-    for _ in range(MAX_ROUNDS):
+    while True:
         current = _cut(_small_star(_cut(_large_star(current))))
         fingerprint = _fingerprint(current)
         if fingerprint == seen:

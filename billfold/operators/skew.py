@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 HOT_KEYS = 256
 SALT_BUCKETS = 32
-# Row-count ceiling for a lookup that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 _HOT = "__hot_key"
 _SALT = "__salt"
@@ -47,7 +45,7 @@ def salted_join(
     """Equi-join ``left`` and ``right`` on column ``key``, splitting hot keys.
 
     ``left`` is the large side and may be skewed on ``key``; ``right`` holds few rows
-    per key.  ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  ``hot``
+    per key.  Rows without a key match nothing and are spread over all buckets.  ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  ``hot``
     is a bounded DataFrame with a ``key`` column (default: the top keys of ``left``).
     The result has ``left``'s columns, then ``right``'s other columns, as a join
     ``using`` ``key`` would.
@@ -62,7 +60,7 @@ def salted_join(
         .withColumn(
             _SALT,
             F.when(
-                F.col(_HOT).isNotNull(),
+                F.col(_HOT).isNotNull() | F.col(key).isNull(),
                 F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.lit(buckets)),
             ).otherwise(F.lit(0)).cast("int"),
         )
@@ -80,13 +78,3 @@ def salted_join(
         .drop(_HOT)
     )
     return salted_left.join(salted_right, [key, _SALT], how).drop(_SALT)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    The count is one small job; beyond the bound the plain DataFrame is returned and
-    Spark plans a shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -171,27 +171,30 @@ def heavy_email_groups(spark: SparkSession, root: str, top: int = 20) -> DataFra
 # ---------------------------------------------------------------- remapping
 
 
-def _remapped(spark: SparkSession, root: str, spec, raw: bool = False, columns=None) -> DataFrame:
+#: Refunds are remapped as exported (no key cleaning), without the unnamed code column.
+REFUND_OPTIONS = {"raw": True, "columns": [c for c in REFUNDS.columns if c != REFUND_REMAP_DROPPED]}
+
+
+def remapped(spark: SparkSession, root: str, spec, id_map: DataFrame, raw: bool = False, columns=None) -> DataFrame:
+    """The rows of a table with their account pointed at its master in ``id_map``."""
     fact = read_table(spark, root, spec.name) if raw else cleaned(spark, root, spec.name)
-    return remap.remap(fact, identity_map(spark, root), spec.account_column, columns=columns)
+    return remap.remap(fact, id_map, spec.account_column, columns=columns)
 
 
 def remap_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _remapped(spark, root, PURCHASE_ORDERS)
+    return remapped(spark, root, PURCHASE_ORDERS, identity_map(spark, root))
 
 
 def remap_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _remapped(spark, root, INVOICES)
+    return remapped(spark, root, INVOICES, identity_map(spark, root))
 
 
 def remap_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _remapped(spark, root, PAYMENTS)
+    return remapped(spark, root, PAYMENTS, identity_map(spark, root))
 
 
 def remap_refunds(spark: SparkSession, root: str) -> DataFrame:
-    """Refunds as exported (no key cleaning), without the unnamed code column."""
-    columns = [c for c in REFUNDS.columns if c != REFUND_REMAP_DROPPED]
-    return _remapped(spark, root, REFUNDS, raw=True, columns=columns)
+    return remapped(spark, root, REFUNDS, identity_map(spark, root), **REFUND_OPTIONS)
 
 
 def remap_orders_keep_unmatched(spark: SparkSession, root: str) -> DataFrame:
@@ -334,28 +337,28 @@ def late_fact_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- raw export lines
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def account_export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "account_export_lines")
 
 
 def text_scan_drop_headers(spark: SparkSession, root: str) -> DataFrame:
-    return export_lines.drop_headers(_lines(spark, root))
+    return export_lines.drop_headers(account_export_lines(spark, root))
 
 
 def positional_read(spark: SparkSession, root: str) -> DataFrame:
-    return export_lines.positional_accounts(_lines(spark, root))
+    return export_lines.positional_accounts(account_export_lines(spark, root))
 
 
 def malformed_export_lines(spark: SparkSession, root: str) -> DataFrame:
-    return export_lines.malformed_lines(_lines(spark, root))
+    return export_lines.malformed_lines(account_export_lines(spark, root))
 
 
 def export_part_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return export_lines.part_inventory(_lines(spark, root))
+    return export_lines.part_inventory(account_export_lines(spark, root))
 
 
 def compact_parts(spark: SparkSession, root: str) -> DataFrame:
-    return export_lines.compacted(_lines(spark, root))
+    return export_lines.compacted(account_export_lines(spark, root))
 
 
 # ---------------------------------------------------------------- account graphs

@@ -11,13 +11,15 @@ Spark's CSV options need care to keep values intact:
   quote character survives;
 * an empty field reads as NULL.  ``lossless=True`` writes NULL as ``\\N`` and the
   empty string as two quote characters, and reads them back as NULL and ``''``.
+  Backslashes and line breaks inside values are escaped with a backslash, so files
+  stay splittable and the text ``\\N`` is not taken for NULL.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,6 +46,23 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+def escaped(c: str) -> Column:
+    """A value with backslashes and line breaks written as backslash sequences."""
+    out = F.col(c)
+    for char, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        out = F.replace(out, F.lit(char), F.lit(code))
+    return out.alias(c)
+
+
+def unescaped(c: str) -> Column:
+    """The value that ``escaped`` was given."""
+    parts = F.transform(
+        F.split(c, r"\\\\"),
+        lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+    )
+    return F.when(F.contains(c, F.lit("\\")), F.array_join(parts, "\\")).otherwise(F.col(c)).alias(c)
+
+
 def csv_reader(spark: SparkSession, dialect: Dialect, lossless: bool = False) -> DataFrameReader:
     reader = (
         spark.read.option("header", True)
@@ -80,6 +99,8 @@ def read_csv(
     if columns is not None:
         reader = reader.schema(text_schema(columns)).option("enforceSchema", False)
     table = reader.csv(path)
+    if lossless:
+        table = table.select(*[unescaped(c) for c in table.columns])
     return drop_header_rows(table) if drop_headers else table
 
 
@@ -124,6 +145,8 @@ def write_csv(
     rows into one partition first, so only the final write is serial while the
     upstream scan and filters stay parallel.
     """
+    if lossless:
+        df = df.select(*[escaped(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
     out = df.repartition(1) if single_file else df
     csv_writer(out, dialect, lossless).mode("errorifexists").csv(path)
 

@@ -156,10 +156,9 @@ def compacted(lines: DataFrame) -> DataFrame:
 def write_compacted(lines: DataFrame, path: str) -> None:
     """Write the merged file as exactly one text file at ``path`` (a new folder).
 
-    Headers are checked first; nothing is written when they differ.  Lines are range
-    partitioned and sorted in parallel; the partitions are then concatenated in
-    order by a single writer, which one output file requires.
+    Headers are checked first; nothing is written when they differ.  One output file
+    takes a single writer, which sorts the lines as it receives them, spilling to disk.
     """
     check_same_headers(lines)
-    merged = compacted(lines).orderBy(LINE_NO).coalesce(1).select(LINE)
+    merged = compacted(lines).repartition(1).sortWithinPartitions(LINE_NO).select(LINE)
     merged.write.mode("errorifexists").text(path)
