@@ -9,9 +9,11 @@ A document's set holds the names of its distinct word shingles.  Two documents l
    ``RUN``.  A matrix tells which shingles each run contains.  A document's shingles select
    rows of it; their sum bounds the overlap with any member of a run, and only runs that can
    reach the threshold are opened and compared exactly.
-3. Groups beyond ``BLOCK_BYTES`` of text are spread over blocks.  A few of their documents
-   visit every block and tie it to the rest; then each document left outside the main
-   set visits every block.
+3. Common passages chain unlike documents into groups beyond ``BLOCK_BYTES``.  There, the
+   shingles that a document shares with any other member bound its overlaps.  Documents
+   that can't reach the threshold leave, and the rest is grouped anew while that helps.
+4. Groups that stay so large are spread over blocks.  A few of their documents visit every
+   block and tie it to the rest; then each one left outside the main set visits every block.
 
 Documents with equal sets are joined to the smallest id first, and only that one is compared.
 NULL or empty texts have no shingles and link with nothing.  Rows that share a ``doc_id``
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billfold.llm.occurrences import NO_ID, groups_for, id_key, sharing, stars
+from billfold.llm.occurrences import NO_ID, EntriesOf, groups_for, id_key, sharing, stars
 from billfold.llm.texts import mix, window_names, word_names
 from billfold.operators.graph import connected_components, ensure_checkpoint_dir
 
@@ -142,6 +144,33 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(nodes, edges)
 
 
+def _families(texts: DataFrame, n_of: DataFrame, parts: EntriesOf) -> DataFrame:
+    """The texts of ``n_of`` that share a part's name with another, with their group and its number of blocks."""
+    alike = sharing(texts.select("doc_key", "text"), parts, groups_for(texts)).checkpoint()
+    found = _components(alike).withColumnRenamed("k", "doc_key").join(n_of, "doc_key")
+    # A shingle takes about as many bytes as the text that it adds.
+    weight = found.groupBy("component").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"), F.count("*").alias("members"))
+    found = found.join(weight.where("members > 1"), "component").select("doc_key", F.col("component").alias("family"), "n_blocks", "n")
+    return texts.select("doc_key", "text").join(found, "doc_key").checkpoint()
+
+
+def _within_reach(members: DataFrame, size: int, threshold: int) -> DataFrame:
+    """Members that share enough shingles with the rest of their group to link with any of it."""
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, family, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                names = shingles((text or "").encode(), size).view(np.int64)
+                yield pa.record_batch([pa.array(np.full(len(names), x)) for x in (key, family)] + [pa.array(names)], ["doc_key", "family", "name"])
+
+    rows = members.select("doc_key", "family", "text").mapInArrow(each, "doc_key bigint, family bigint, name bigint")
+    # A shingle of one document alone keeps its key here; all others are shared.
+    alone = rows.groupBy("family", "name").agg(F.min("doc_key").alias("doc_key"), F.max("doc_key").alias("last")).where("doc_key = last")
+    alone = alone.groupBy("doc_key").agg(F.count("*").alias("own"))
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    return members.join(alone, "doc_key", "left").where(100 * shared >= threshold * F.col("n")).select(members.columns)
+
+
 def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_key``, ``n_shingles`` and ``component``, the smallest linked key."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -153,13 +182,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
 
     sets = _sets(texts, size).checkpoint()
     firsts = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_key").alias("first"), F.max("n_shingles").alias("n"))
-    alike = sharing(texts, parts, groups_for(docs)).checkpoint()
-    families = _components(alike).join(firsts.select(F.col("first").alias("k"), "n").distinct(), "k")
-    # A shingle takes about as many bytes as the text that it adds.
-    weight = families.groupBy("component").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"), F.count("*").alias("members"))
-    n_units = max(1, (families.agg(F.sum("n")).first()[0] or 0) * 8 // BLOCK_BYTES)
-    families = families.join(weight.where("members > 1"), "component").select(F.col("k").alias("doc_key"), F.col("component").alias("family"), "n_blocks")
-    members = texts.join(families, "doc_key").checkpoint()
+    n_of = firsts.groupBy(F.col("first").alias("doc_key")).agg(F.max("n").alias("n")).checkpoint()
+    members = _families(texts, n_of, parts)
+    large, before = members.where("n_blocks > 1"), None
+    while (n := large.count()) and n != before:
+        again = _families(_within_reach(large, size, threshold), n_of, parts)
+        members = members.where("n_blocks = 1").unionByName(again).checkpoint()
+        large, before = members.where("n_blocks > 1"), n
+    n_units = max(1, (members.agg(F.sum("n")).first()[0] or 0) * 8 // BLOCK_BYTES)
 
     link = _linker(size, threshold)
     block = F.when(F.col("n_blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(n_units))).otherwise(F.xxhash64("family", "block"))
@@ -168,14 +198,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
         return rows.select(block.alias("unit"), "family", "doc_key", "text", "asks").groupBy("unit").applyInArrow(link, "u bigint, v bigint")
 
     own = members.withColumn("block", F.pmod(F.xxhash64("doc_key"), "n_blocks"))
-    large = members.where("n_blocks > 1")
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)).alias("block")
     by_chance = Window.partitionBy("family").orderBy(F.xxhash64("doc_key"), "doc_key")
     visitors = large.withColumn("rank", F.row_number().over(by_chance)).where(F.col("rank") <= VISITORS)
     visits = visitors.select(*members.columns, every_block).where(F.col("block") != F.pmod(F.xxhash64("doc_key"), "n_blocks"))
     edges = linked(own.unionByName(visits).withColumn("asks", F.lit(True))).checkpoint()
 
-    if not large.isEmpty():
+    if n:
         labels = large.select("doc_key", "family").join(_components(edges).withColumnRenamed("k", "doc_key"), "doc_key", "left")
         labels = labels.select("doc_key", "family", F.coalesce("component", "doc_key").alias("component"))
         counts = labels.groupBy("family", "component").count()
