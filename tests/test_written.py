@@ -52,16 +52,17 @@ def test_lossless_files_keep_line_breaks_and_backslashes(spark, scratch):
 
 def test_rows_without_a_key_are_spread(spark):
     left = spark.range(5_000).select(F.lit(None).cast("string").alias("k"), "id")
-    right = spark.createDataFrame([("a", 1)], "k string, v int")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    right = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    for k, v in zip(old, ("false", "-1"), strict=True):
+        spark.conf.set(k, v)
     try:
-        joined = salted_join(left, right, "k", "left").withColumn("task", F.spark_partition_id())
-        tasks = joined.groupBy("task").agg(F.count("*").alias("rows"), F.count("v")).collect()
-        assert len(tasks) > 4 and sum(r.rows for r in tasks) == 5_000
+        joined = salted_join(left.union(right), right, "k", "left").select("k", "v", F.spark_partition_id().alias("task"))
+        rows = joined.rdd.map(lambda r: (r.task, r.k)).collect()
     finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 5_002 and len({t for t, k in rows if k is None}) > 4
 
 
 def test_odd_numbers(spark):
