@@ -4,18 +4,18 @@ The kernel compares two words by the letters that they have in common in the sam
 with gaps allowed at a discount.  So ``id-iot`` and ``idiots`` stay close to ``idiot``.
 Nystroem landmarks, words that set toxic texts apart and words that don't, span the space in
 which the machine is trained.  A text is as toxic as its worst word.  As only whole texts have labels,
-training alternates between choosing those words and fitting the machine; harmless words
-that it takes for toxic join the next round.
+words that are frequent in toxic texts and rare in others serve as examples; each round adds
+the harmless words that the machine takes for toxic.
 
-The kernel is a product of explicit letter-triple features, so the trained machine folds into one weight
-per triple, and scoring a word is a sum over its triples.  Empty and NULL texts score low.
+The kernel is a product of explicit letter-triple features, so a first machine folds into one weight
+per triple, and scoring a word is a sum over its triples.  It passes few words on to a second machine, whose
+kernel is a power of the first and so tells close words apart.  Empty and NULL texts score low.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from billfold.llm.texts import mix
+from billfold.llm.texts import mix, window_names, word_names
 
-#: Labelled texts of each class to train on, chosen by a hash of their id.
-TEXTS = 1_200
+#: Labelled texts to train on, harmless and toxic, chosen by a hash of their id.
+TEXTS = (1_800, 900)
 #: Landmarks of either kind, harmless words taken from a text in a round, and rounds.
-LANDMARKS, HARD, ROUNDS = 256, 8, 7
-#: Toxic texts with a word, and its log-odds to be in one, that make it an example of a toxic word.
-SEEN, ODDS = 6, 3.0
+LANDMARKS, HARD, ROUNDS = 160, 6, 6
+#: Share of the toxic texts with a word, and its log-odds to be in one, that make it an example of a toxic word.
+SEEN, ODDS = 0.02, 3.0
 #: Steepness of the score around the threshold.
 SLOPE = 6.0
+#: Power of the second machine's kernel, and how far below its examples the first machine passes words on.
+POWER, ROOM = 4, 0.3
 #: Hashed letter triples, longest span of a triple, and discount for each letter of a gap.
-TRIPLES, SPAN, DECAY = 1 << 16, 5, 0.6
+TRIPLES, SPAN, DECAY = 1 << 15, 5, 0.6
 #: A word longer than this is compared by its parts of this length.
 PART = 40
 
@@ -67,7 +69,7 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_scores(words: list[str], weights: np.ndarray, words_at_once: int = 20_000) -> np.ndarray:
     """Sums of the words' triple weights; one column per column of ``weights``."""
-    found = [np.empty((0, *weights.shape[1:]))]
+    found = [np.empty((0, *weights.shape[1:]), dtype=weights.dtype)]
     for a in range(0, len(words), words_at_once):
         part = words[a : a + words_at_once]
         word, triple, weight = triples(part)
@@ -76,33 +78,43 @@ def word_scores(words: list[str], weights: np.ndarray, words_at_once: int = 20_0
         else:
             order = np.argsort(word, kind="stable")
             heads = np.flatnonzero(np.diff(word[order], prepend=-1))
-            sums = np.zeros((len(part), weights.shape[1]))
-            sums[word[order][heads]] = np.add.reduceat(weights[triple[order]] * weight[order, None], heads)
+            sums = np.zeros((len(part), weights.shape[1]), dtype=np.float32)
+            sums[word[order][heads]] = np.add.reduceat(weights[triple[order]] * weight[order, None].astype(np.float32), heads)
             found.append(sums)
     return np.concatenate(found)
 
 
+def landmark_table(landmarks: list[str]) -> np.ndarray:
+    """Triples by landmarks: a word's triple weights times it are its similarities."""
+    table = np.zeros((TRIPLES, len(landmarks)), dtype=np.float32)
+    word, triple, weight = triples(landmarks)
+    np.add.at(table, (triple, word), weight)
+    return table
+
+
 def _machine(x: np.ndarray, y: np.ndarray, each: np.ndarray, steps: int = 25, loss: float = 20_000.0) -> np.ndarray:
     """Weights of a linear machine through the origin with squared hinge loss, by Newton's method."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         short = y * (x @ w) < 1
-        own = x[short] * (loss * each[short])[:, None]
-        new = np.linalg.solve(np.eye(len(w)) + own.T @ x[short], own.T @ y[short])
+        close = x[short].astype(np.float64)
+        own = close * (loss * each[short])[:, None]
+        new = np.linalg.solve(np.eye(len(w)) + own.T @ close, own.T @ y[short])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
     return w
 
 
-def originals(sets: list[list[str]], hashes: int = 8, same: int = 5) -> list[int]:
-    """Texts without those that share most of their words with an earlier one, told by least hashes."""
+def originals(texts: list[str | None], hashes: int = 8, same: int = 3) -> list[int]:
+    """Texts without those that share much of their wording with an earlier one, told by least hashes."""
     seen: set[tuple[int, int]] = set()
     out = []
-    for i, s in enumerate(sets):
-        if s:
-            codes = np.array([crc32(w.encode()) for w in s], dtype=np.uint64)
-            least = [(h, int(mix(codes + np.uint64(h << 32)).min())) for h in range(hashes)]
+    for i, text in enumerate(texts):
+        words = word_names((text or "").lower().encode())
+        if len(words):
+            names = window_names(words, min(3, len(words)))
+            least = [(h, int(mix(names + np.uint64(h << 32)).min())) for h in range(hashes)]
             if sum(x in seen for x in least) < same:
                 out.append(i)
             seen.update(least)
@@ -110,16 +122,30 @@ def originals(sets: list[list[str]], hashes: int = 8, same: int = 5) -> list[int
 
 
 class Scorer:
-    """One weight per letter triple, and the slope and shift that turn a margin into a chance."""
+    """Both machines, and the slope and shift that turn a margin into a chance."""
+
+    def __init__(self, weights: np.ndarray, gate: float, landmarks: list[str], close: np.ndarray, slope: float, shift: float):
+        self.weights, self.gate, self.landmarks, self.close, self.slope, self.shift = weights, gate, landmarks, close, slope, shift
+        self.table: np.ndarray | None = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"table": None}  # each worker builds its own
 
-    def __init__(self, weights: np.ndarray, slope: float, shift: float):
-        self.weights, self.slope, self.shift = weights, slope, shift
+    def word_margins(self, words: list[str]) -> np.ndarray:
+        """The second machine's margins of the words that the first one passes on, -1 for others."""
+        if self.table is None:
+            self.table = landmark_table(self.landmarks)
+        out = np.full(len(words), -1.0)
+        passed = np.flatnonzero(word_scores(words, self.weights) > self.gate)
+        near = word_scores([words[i] for i in passed], self.table, 50)
+        out[passed] = np.maximum(-1, near**POWER @ self.close[:-1] + self.close[-1])
+        return out
 
     def margins(self, texts: Iterable[str | None]) -> np.ndarray:
         sets = [words_of(t) for t in texts]
         words = list(set().union(*sets))
-        known = dict(zip(words, word_scores(words, self.weights).tolist(), strict=True))
-        return np.array([max(map(known.__getitem__, s), default=0.0) for s in sets])
+        known = dict(zip(words, self.word_margins(words).tolist(), strict=True))
+        return np.array([max(map(known.__getitem__, s), default=-1.0) for s in sets])
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -50, 50)))
@@ -127,11 +153,10 @@ class Scorer:
     @classmethod
     def fit(cls, texts: list[str | None], toxic: np.ndarray) -> Scorer:
         """Train on whole labelled texts; without both classes every text scores near 0."""
-        sets = [sorted(words_of(t)) for t in texts]
-        own = originals(sets)
-        sets, toxic = [sets[i] for i in own], toxic[own]
+        own = originals(texts)
+        sets, toxic = [sorted(words_of(texts[i])) for i in own], toxic[own]
         if not toxic.any() or toxic.all():
-            return cls(np.zeros(TRIPLES), 0.0, -10.0)
+            return cls(np.zeros(TRIPLES), 0.0, [], np.zeros(1), 0.0, -10.0)
         bad, fine = Counter(), Counter()
         for s, t in zip(sets, toxic, strict=True):
             (bad if t else fine).update(s)
@@ -143,48 +168,62 @@ class Scorer:
         value = np.array([lift[w] * np.sqrt(bad[w] + fine[w]) for w in words])
         apart = [words[i] for i in np.argsort(-value, kind="stable")[:LANDMARKS]]
         common = [w for w, _ in sorted(fine.items(), key=lambda x: (-x[1], x[0]))[:LANDMARKS]]
-        sure = {place[w] for w in apart if bad[w] >= SEEN and lift[w] >= ODDS}
+        sure = {place[w] for w in apart if bad[w] >= SEEN * toxic.sum() and lift[w] >= ODDS}
         harmless = {place[w] for w, _ in fine.most_common(3_000)} - sure
-        for step in range(ROUNDS):
-            worst = {int(m[value[m].argmax()]) for m, t in zip(members, toxic, strict=True) if t and len(m)}
-            # A text's worst word joins the examples once the machine takes it for toxic itself.
-            worst = sure | {i for i in worst if step and value[i] > 0 and not fine[words[i]]}
+        for _ in range(ROUNDS):
             hard = {int(i) for m, t in zip(members, toxic, strict=True) if not t for i in m[np.argsort(-value[m], kind="stable")[:HARD]]}
             harmless |= hard - sure
             close = [words[i] for i in sorted(hard, key=lambda i: (-value[i], i))[:LANDMARKS]]
-            weights = cls._fit_words([words[i] for i in sorted(worst - harmless)], [words[i] for i in sorted(harmless)], sorted({*apart, *common, *close}))
+            weights = cls._fit_words([words[i] for i in sorted(sure)], [words[i] for i in sorted(harmless)], sorted({*apart, *common, *close}))
             value = word_scores(words, weights)
-        margin = np.array([value[m].max(initial=0) for m in members])
+        examples = [words[i] for i in sorted(sure)]
+        landmarks = sorted({*apart, *close})
+        gate = float(value[sorted(sure)].min(initial=0)) - ROOM
+        ruled = [words[i] for i in sorted(harmless) if value[i] > gate - ROOM]
+        self = cls(weights, gate, landmarks, cls._fit_close(examples, ruled, landmarks), SLOPE, 0.0)
+        value = self.word_margins(words)
+        margin = np.array([value[m].max(initial=-1) for m in members])
         # The threshold errs least on both classes alike, midway between the texts on either side.
         order = np.argsort(margin, kind="stable")
         right = np.cumsum(~toxic[order]) / (~toxic).sum() - np.cumsum(toxic[order]) / toxic.sum()
         cut = min(int(right.argmax()), len(order) - 2)
         middle = margin[order[cut : cut + 2]].mean()
-        return cls(weights, SLOPE, -SLOPE * middle)
+        self.shift = -SLOPE * middle
+        return self
 
     @staticmethod
     def _fit_words(toxic: list[str], harmless: list[str], landmarks: list[str]) -> np.ndarray:
         """Train the machine in the landmarks' space, and fold it into weights of triples."""
-        table = np.zeros((TRIPLES, len(landmarks)), dtype=np.float32)
-        word, triple, weight = triples(landmarks)
-        np.add.at(table, (triple, word), weight)
-        values, vectors = np.linalg.eigh(word_scores(landmarks, table, 200))
+        table = landmark_table(landmarks)
+        values, vectors = np.linalg.eigh(word_scores(landmarks, table, 50).astype(np.float64))
         root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        x = word_scores([*toxic, *harmless], table, 200) @ root
+        x = word_scores([*toxic, *harmless], table, 50) @ root.astype(np.float32)
         each = np.repeat([0.5 / max(1, len(toxic)), 5 / max(1, len(harmless))], [len(toxic), len(harmless)])
         return table @ (root @ _machine(x, np.repeat([1.0, -1.0], [len(toxic), len(harmless)]), each))
 
 
+    @staticmethod
+    def _fit_close(toxic: list[str], harmless: list[str], landmarks: list[str]) -> np.ndarray:
+        """Train the second machine; one weight per landmark, and the bias."""
+        table = landmark_table(landmarks)
+        values, vectors = np.linalg.eigh(word_scores(landmarks, table, 50).astype(np.float64) ** POWER)
+        root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+        x = np.column_stack([word_scores([*toxic, *harmless], table, 50) ** POWER @ root, np.ones(len(toxic) + len(harmless))])
+        each = np.repeat([0.5 / max(1, len(toxic)), 0.5 / max(1, len(harmless))], [len(toxic), len(harmless)])
+        w = _machine(x, np.repeat([1.0, -1.0], [len(toxic), len(harmless)]), each)
+        return np.append(root @ w[:-1], w[-1])
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Documents whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Scorer:
-    """Fit a scorer on at most ``TEXTS`` labelled documents of each class."""
+    """Fit a scorer on at most ``TEXTS`` labelled documents."""
     usable = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     by_chance = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = [usable.where(F.col("toxic") == t).orderBy(*by_chance).limit(TEXTS) for t in (0, 1)]
+    chosen = [usable.where(F.col("toxic") == t).orderBy(*by_chance).limit(n) for t, n in enumerate(TEXTS)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow().sort_by("doc_id")
     return Scorer.fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
 
