@@ -3,16 +3,17 @@
 A document's set holds the names of its distinct word shingles.  Two documents link when
 ``100 * |A & B| >= threshold * |A | B|``.  No link is lost, and no pair is listed twice:
 
-1. Sets that can link differ in few shingles.  Split into more parts than that, they have a
+1. Of a set that links, at least ``threshold`` percent of the shingles stand in other sets
+   too.  Most documents share far less with the whole corpus and need no comparison.
+2. Sets that can link differ in few shingles.  Split into more parts than that, they have a
    part in common, so documents that share a part's name form candidate groups.
-2. A group's documents are sorted so that similar ones stand together, in runs of
+3. A group's documents are sorted so that similar ones stand together, in runs of
    ``RUN``.  A matrix tells which shingles each run contains.  A document's shingles select
    rows of it; their sum bounds the overlap with any member of a run, and only runs that can
    reach the threshold are opened and compared exactly.
-3. Common passages chain unlike documents into groups beyond ``BLOCK_BYTES``.  There, the
-   shingles that a document shares with any other member bound its overlaps.  Documents
-   that can't reach the threshold leave, and the rest is grouped anew while that helps.
-4. Groups that stay so large are spread over blocks.  A few of their documents visit every
+4. Common passages may chain unlike documents into groups beyond ``BLOCK_BYTES``.  There, the
+   first step is repeated within the group, and the rest is grouped anew while that helps.
+5. Groups that stay so large are spread over blocks.  A few of their documents visit every
    block and tie it to the rest; then each one left outside the main set visits every block.
 
 Documents with equal sets are joined to the smallest id first, and only that one is compared.
@@ -26,12 +27,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billfold.llm.occurrences import NO_ID, EntriesOf, groups_for, id_key, sharing, stars
+from billfold.llm.occurrences import BLOCK_ENTRIES, NO_ID, EntriesOf, group_of, groups_for, id_key, sharing, stars
+from billfold.llm.storage import stored
 from billfold.llm.texts import mix, window_names, word_names
-from billfold.operators.graph import connected_components, ensure_checkpoint_dir
+from billfold.operators.graph import connected_components
 
 #: Documents whose shingles share a column of the matrix.
 RUN = 32
@@ -49,6 +51,11 @@ def shingles(data: bytes, size: int) -> np.ndarray:
     return np.unique(window_names(words, min(size, len(words)))) if len(words) else words
 
 
+def set_name(names: np.ndarray) -> int:
+    """A name of the whole set."""
+    return int(mix(mix(names).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+
+
 def part_names(names: np.ndarray, threshold: int) -> np.ndarray:
     """Names of the set's parts; sets that can link have at least one in common.
 
@@ -133,61 +140,131 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t or b"", size) for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            names = mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64))
-            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names.view(np.int64))], ["doc_key", "n_shingles", "set_name"])
+            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64())], ["doc_key", "n_shingles", "set_name"])
 
     return docs.mapInArrow(summed, "doc_key bigint, n_shingles bigint, set_name bigint")
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    nodes = edges.select(F.col("u").alias("k")).union(edges.select("v")).distinct()
-    return connected_components(nodes, edges)
-
+#: Stands for several sets of one task that share a shingle.
+SEVERAL = 0
+SHINGLES = "part bigint, names binary, sets binary, sizes binary"
 
-def _families(texts: DataFrame, n_of: DataFrame, parts: EntriesOf) -> DataFrame:
-    """The texts of ``n_of`` that share a part's name with another, with their group and its number of blocks."""
-    alike = sharing(texts.select("doc_key", "text"), parts, groups_for(texts)).checkpoint()
-    found = _components(alike).withColumnRenamed("k", "doc_key").join(n_of, "doc_key")
-    # A shingle takes about as many bytes as the text that it adds.
-    weight = found.groupBy("component").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"), F.count("*").alias("members"))
-    found = found.join(weight.where("members > 1"), "component").select("doc_key", F.col("component").alias("family"), "n_blocks", "n")
-    return texts.select("doc_key", "text").join(found, "doc_key").checkpoint()
 
+def _shingle_rows(sets: dict[int, np.ndarray], groups: int) -> pa.RecordBatch:
+    """One row per group of names with the shingles that fall there, set by set.
 
-def _within_reach(members: DataFrame, size: int, threshold: int) -> DataFrame:
-    """Members that share enough shingles with the rest of their group to link with any of it."""
+    A shingle that several of these sets share leaves once.  A row without names tells how
+    many such shingles each set has.
+    """
+    keys = np.array([*sets, SEVERAL], dtype=np.int64)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+    names = np.concatenate([*sets.values()])
+    order = np.argsort(names)
+    names, owner = names[order], owner[order]
+    head = np.append(True, names[1:] != names[:-1])
+    common = ~(head & np.append(head[1:], True))
+    known = np.bincount(owner[common], minlength=len(keys)).astype(np.int32)
+    names, owner = names[head], np.where(common, len(sets), owner)[head]
+    place = group_of(names, groups) * len(keys) + owner
+    order = np.argsort(place, kind="stable")
+    low, place = names[order].astype(np.uint32), place[order]
+    # Pieces: the shingles of one set in one group.
+    piece = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    sizes = np.diff(np.append(piece, len(place))).astype(np.int32)
+    group, owner = np.divmod(place[piece], len(keys))
+    cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    out: dict[str, list] = {"part": [int(keys.view(np.uint64)[0] % np.uint64(groups))], "names": [None], "sets": [keys.tobytes()], "sizes": [known.tobytes()]}
+    for a, b in zip(cuts, np.append(cuts[1:], len(piece)), strict=True):
+        out["part"].append(int(group[a]))
+        out["names"].append(low[piece[a] : piece[b - 1] + sizes[b - 1]].tobytes())
+        out["sets"].append(keys[owner[a:b]].tobytes())
+        out["sizes"].append(sizes[a:b].tobytes())
+    types = {"part": pa.int64(), "names": pa.binary(), "sets": pa.binary(), "sizes": pa.binary()}
+    return pa.record_batch({k: pa.array(v, types[k]) for k, v in out.items()})
+
+
+def _compare_shingles(table: pa.Table) -> pa.Table:
+    """How many shingles of each set stand in other sets too, for one group of names."""
+    rows = table.to_pylist()
+
+    def column(name: str, kind: type, named: bool) -> np.ndarray:
+        return np.frombuffer(b"".join(r[name] for r in rows if (r["names"] is not None) == named), dtype=kind)
+
+    keys, owner = np.unique(column("sets", np.int64, True), return_inverse=True)
+    owner = np.repeat(owner, column("sizes", np.int32, True)).astype(np.uint64)
+    # Copies of a set in other tasks bring the same pairs.
+    pairs = np.unique(column("names", np.uint32, True).astype(np.uint64) << np.uint64(32) | owner)
+    same = np.diff(pairs >> np.uint64(32)) == 0
+    shared = (np.append(False, same) | np.append(same, False))[: len(pairs)]
+    found = np.bincount((pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(keys))
+    keys, found = np.append(keys, column("sets", np.int64, False)), np.append(found, column("sizes", np.int32, False))
+    some = (found > 0) & (keys != SEVERAL)
+    return pa.table({"set_name": keys[some], "shared": found[some].astype(np.int64)})
+
+
+def shared_shingles(texts: DataFrame, size: int, groups: int) -> DataFrame:
+    """Per ``set_name`` how many of its shingles other sets have too, as ``shared``.
+
+    ``texts`` has a ``text`` and a ``scope``; only texts of the same scope count as others.
+    Shingles are told apart by 32 bits within their group of names, and copies of a set may
+    count a shingle twice: a count may be too high, but never too low.
+    """
 
-    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: dict[int, np.ndarray] = {}
+        held = 0
         for batch in batches:
-            for key, family, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                names = shingles((text or "").encode(), size).view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(names), x)) for x in (key, family)] + [pa.array(names)], ["doc_key", "family", "name"])
+            scopes = mix(batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64))
+            for text, scope in zip(batch.column(0).cast(pa.binary()).to_pylist(), scopes, strict=True):
+                names = shingles(text or b"", size)
+                if len(names) and (key := set_name(names)) not in sets:
+                    sets[key] = names ^ scope
+                    held += len(names)
+                if held >= BLOCK_ENTRIES:
+                    yield _shingle_rows(sets, groups)
+                    sets, held = {}, 0
+        if sets:
+            yield _shingle_rows(sets, groups)
+
+    counts = texts.select("text", "scope").mapInArrow(scatter, SHINGLES).groupBy("part").applyInArrow(_compare_shingles, "set_name bigint, shared bigint")
+    return counts.groupBy("set_name").agg(F.sum("shared").alias("shared"))
 
-    rows = members.select("doc_key", "family", "text").mapInArrow(each, "doc_key bigint, family bigint, name bigint")
-    # A shingle of one document alone keeps its key here; all others are shared.
-    alone = rows.groupBy("family", "name").agg(F.min("doc_key").alias("doc_key"), F.max("doc_key").alias("last")).where("doc_key = last")
-    alone = alone.groupBy("doc_key").agg(F.count("*").alias("own"))
-    shared = F.col("n") - F.coalesce("own", F.lit(0))
-    return members.join(alone, "doc_key", "left").where(100 * shared >= threshold * F.col("n")).select(members.columns)
+
+def _components(edges: DataFrame) -> DataFrame:
+    nodes = edges.select(F.col("u").alias("k")).union(edges.select("v")).distinct()
+    return connected_components(nodes, edges)
+
+
+def _families(texts: DataFrame, parts: EntriesOf) -> DataFrame:
+    """The rows of ``texts`` that share a part's name with another, with their group and its number of blocks."""
+    alike = stored(sharing(texts.select("doc_key", "text"), parts, groups_for(texts)))
+    found = _components(alike).select(F.col("k").alias("doc_key"), F.col("component").alias("family"))
+    # A shingle takes about as many bytes as the text that it adds.
+    weight = found.join(texts.select("doc_key", "n"), "doc_key").groupBy("family").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"))
+    return stored(texts.select("doc_key", "text", "n").join(stored(found.join(weight, "family")), "doc_key"))
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_key``, ``n_shingles`` and ``component``, the smallest linked key."""
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(id_key().alias("doc_key"), "text")
+    sets = stored(_sets(texts, size))
+    firsts = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_key").alias("first"), F.max("n_shingles").alias("n"))
 
     def parts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         names = part_names(shingles(data, size), threshold)
         return names, np.zeros(len(names), dtype=np.int64)
 
-    sets = _sets(texts, size).checkpoint()
-    firsts = sets.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_key").alias("first"), F.max("n_shingles").alias("n"))
-    n_of = firsts.groupBy(F.col("first").alias("doc_key")).agg(F.max("n").alias("n")).checkpoint()
-    members = _families(texts, n_of, parts)
+    def able(rows: DataFrame, scope: Column) -> DataFrame:
+        """Those of ``rows`` that can link, without copies, and the sizes ``n`` of their sets."""
+        shared = shared_shingles(rows.select("text", scope.alias("scope")), size, groups_for(rows))
+        found = firsts.join(shared, "set_name").where(100 * F.col("shared") >= threshold * F.col("n"))
+        found = stored(found.groupBy(F.col("first").alias("doc_key")).agg(F.max("n").alias("n")))
+        return stored(rows.select("doc_key", "text").join(found, "doc_key"))
+
+    members = _families(able(texts, F.lit(0).cast("bigint")), parts)
     large, before = members.where("n_blocks > 1"), None
     while (n := large.count()) and n != before:
-        again = _families(_within_reach(large, size, threshold), n_of, parts)
-        members = members.where("n_blocks = 1").unionByName(again).checkpoint()
+        members = stored(members.where("n_blocks = 1").unionByName(_families(able(large, F.col("family")), parts)))
         large, before = members.where("n_blocks > 1"), n
     n_units = max(1, (members.agg(F.sum("n")).first()[0] or 0) * 8 // BLOCK_BYTES)
 
@@ -202,7 +279,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     by_chance = Window.partitionBy("family").orderBy(F.xxhash64("doc_key"), "doc_key")
     visitors = large.withColumn("rank", F.row_number().over(by_chance)).where(F.col("rank") <= VISITORS)
     visits = visitors.select(*members.columns, every_block).where(F.col("block") != F.pmod(F.xxhash64("doc_key"), "n_blocks"))
-    edges = linked(own.unionByName(visits).withColumn("asks", F.lit(True))).checkpoint()
+    edges = stored(linked(own.unionByName(visits).withColumn("asks", F.lit(True))))
 
     if n:
         labels = large.select("doc_key", "family").join(_components(edges).withColumnRenamed("k", "doc_key"), "doc_key", "left")
@@ -212,9 +289,12 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
         outside = labels.join(main, "family").where("component != main").select("doc_key")
         asking = large.join(outside, "doc_key", "left_semi").select(*members.columns, every_block, F.lit(True).alias("asks"))
         asked = own.where("n_blocks > 1").join(asking.select("family").distinct(), "family", "left_semi").withColumn("asks", F.lit(False))
-        edges = edges.union(linked(asking.unionByName(asked))).checkpoint()
+        edges = edges.union(stored(linked(asking.unionByName(asked))))
 
-    merged = _components(edges).select(F.col("k").alias("first"), "component")
+    # Differing texts under one id are one document.
+    several = sets.where("n_shingles > 0").groupBy("doc_key").agg(F.min("set_name").alias("a"), F.max("set_name").alias("b")).where("a != b")
+    tied = sets.join(several.select("doc_key"), "doc_key").join(firsts.select("set_name", "first"), "set_name").select("doc_key", "first")
+    merged = _components(edges.union(tied)).select(F.col("k").alias("first"), "component")
     return (
         sets.join(firsts.select("set_name", "first"), "set_name", "left")
         .join(merged, "first", "left")
@@ -226,6 +306,7 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, threshold: int = 80)
     """``docs`` with only the smallest id of each set of linked documents; all columns stay."""
     found = jaccard_components(docs, size, threshold)
     gone = found.groupBy("doc_key").agg(F.min("component").alias("component")).where("component != doc_key")
+    gone = stored(gone.select("doc_key"))
     rows = docs.select(id_key().alias("doc_key"), F.struct("*").alias("row"))
     return rows.join(gone, "doc_key", "left_anti").select("row.*")
 
