@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billfold.llm.occurrences import BLOCK_ENTRIES, NO_ID, EntriesOf, group_of, groups_for, id_key, sharing, stars
+from billfold.llm.occurrences import BLOCK_ENTRIES, NO_ID, EntriesOf, dealt, doc_group, group_of, groups_for, id_key, sharing, stars
 from billfold.llm.storage import stored
 from billfold.llm.texts import mix, window_names, word_names
 from billfold.operators.graph import connected_components
@@ -183,8 +183,8 @@ def _shingle_rows(sets: dict[int, np.ndarray], groups: int) -> pa.RecordBatch:
     return pa.record_batch({k: pa.array(v, types[k]) for k, v in out.items()})
 
 
-def _compare_shingles(table: pa.Table) -> pa.Table:
-    """How many shingles of each set stand in other sets too, for one group of names."""
+def _compare_shingles(table: pa.Table, groups: int) -> pa.Table:
+    """How many shingles of each set other sets have too, for one group of names; dealt to groups of sets."""
     rows = table.to_pylist()
 
     def column(name: str, kind: type, named: bool) -> np.ndarray:
@@ -199,7 +199,16 @@ def _compare_shingles(table: pa.Table) -> pa.Table:
     found = np.bincount((pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(keys))
     keys, found = np.append(keys, column("sets", np.int64, False)), np.append(found, column("sizes", np.int32, False))
     some = (found > 0) & (keys != SEVERAL)
-    return pa.table({"set_name": keys[some], "shared": found[some].astype(np.int64)})
+    keys, found = keys[some], found[some].astype(np.int32)
+    part = doc_group(keys, groups)
+    out = [(int(part[at[0]]), k.tobytes(), n.tobytes()) for at, (k, n) in dealt(part, [keys, found])]
+    return pa.table({k: pa.array([r[i] for r in out], t) for i, (k, t) in enumerate({"part": pa.int64(), "sets": pa.binary(), "sizes": pa.binary()}.items())})
+
+
+def _sum_counts(table: pa.Table) -> pa.Table:
+    sets, sizes = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=t) for c, t in (("sets", np.int64), ("sizes", np.int32)))
+    keys, owner = np.unique(sets, return_inverse=True)
+    return pa.table({"set_name": keys, "shared": np.bincount(owner, sizes, len(keys)).astype(np.int64)})
 
 
 def shared_shingles(texts: DataFrame, size: int, groups: int) -> DataFrame:
@@ -226,8 +235,11 @@ def shared_shingles(texts: DataFrame, size: int, groups: int) -> DataFrame:
         if sets:
             yield _shingle_rows(sets, groups)
 
-    counts = texts.select("text", "scope").mapInArrow(scatter, SHINGLES).groupBy("part").applyInArrow(_compare_shingles, "set_name bigint, shared bigint")
-    return counts.groupBy("set_name").agg(F.sum("shared").alias("shared"))
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare_shingles(table, groups)
+
+    counts = texts.select("text", "scope").mapInArrow(scatter, SHINGLES).groupBy("part").applyInArrow(compare, "part bigint, sets binary, sizes binary")
+    return counts.groupBy("part").applyInArrow(_sum_counts, "set_name bigint, shared bigint")
 
 
 def _components(edges: DataFrame) -> DataFrame:
