@@ -68,14 +68,16 @@ def regions(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _kinds(buckets: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries share their bucket with another region, and one entry of each bucket."""
+    """Which entries share their bucket with another region, and each bucket's least and greatest region."""
     order = np.lexsort((names, buckets))
     b, n = buckets[order], names[order]
     head = np.append(True, b[1:] != b[:-1])[: len(b)]
     group = np.cumsum(head) - 1
     mixed = np.zeros(len(b), dtype=bool)
     mixed[order] = np.bincount(group, weights=n != n[head][group])[group] > 0 if len(b) else False
-    return mixed, order[head]
+    # A bucket has several regions exactly if these two differ, also when many tasks' ends are put together.
+    tail = np.append(head[1:], True)[: len(b)]
+    return mixed, order[head | tail & mixed[order]]
 
 
 def _region_flags(docs: DataFrame, groups: int) -> DataFrame:
@@ -97,11 +99,11 @@ def _region_flags(docs: DataFrame, groups: int) -> DataFrame:
             yield flags(keys[first], places[first], COPIED)
             bucket, name, keys, places = bucket[~later], name[~later], keys[~later], places[~later]
             yield packed_rows(group_of(name, groups), keys, places * 8, name)
-            mixed, one = _kinds(bucket, name)
+            mixed, ends = _kinds(bucket, name)
             yield flags(keys[mixed], places[mixed], MIXED)
-            one.sort()
+            ends.sort()
             # Bucket and region side by side: what meets in a group is compared by both.
-            pairs = packed_rows(group_of(bucket[one], groups), keys[one], places[one] * 8 + MIXED, np.stack([bucket[one], name[one]], axis=1))
+            pairs = packed_rows(group_of(bucket[ends], groups), keys[ends], places[ends] * 8 + MIXED, np.stack([bucket[ends], name[ends]], axis=1))
             yield pairs
 
     def compare(table: pa.Table) -> pa.Table:
