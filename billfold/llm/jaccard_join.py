@@ -14,7 +14,8 @@ A document's set holds the names of its distinct word shingles.  Two documents l
 4. Common passages may chain unlike documents into groups beyond ``BLOCK_BYTES``.  There, the
    first step is repeated within the group, and the rest is grouped anew while that helps.
 5. Groups that stay so large are spread over blocks.  A few of their documents visit every
-   block and tie it to the rest; then each one left outside the main set visits every block.
+   block and tie it to the rest.  Those left outside the main set are then split into blocks
+   too, and each of these is compared with every block: a task holds two blocks at most.
 
 Documents with equal sets are joined to the smallest id first, and only that one is compared.
 NULL or empty texts have no shingles and link with nothing.  Rows that share a ``doc_id``
@@ -299,8 +300,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
         counts = labels.groupBy("family", "component").count()
         main = counts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
         outside = labels.join(main, "family").where("component != main").select("doc_key")
-        asking = large.join(outside, "doc_key", "left_semi").select(*members.columns, every_block, F.lit(True).alias("asks"))
-        asked = own.where("n_blocks > 1").join(asking.select("family").distinct(), "family", "left_semi").withColumn("asks", F.lit(False))
+        asking = stored(large.join(outside, "doc_key", "left_semi"))
+        askers = asking.groupBy("family").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_askers"))
+        every_asker = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_askers") - 1))
+        pair = F.col("asker") * F.col("n_blocks") + F.col("block")
+        asking = asking.join(askers, "family").withColumn("asker", F.pmod(F.xxhash64("doc_key"), "n_askers"))
+        asking = asking.select(*members.columns, "asker", every_block).withColumn("block", pair).withColumn("asks", F.lit(True)).drop("asker")
+        asked = own.where("n_blocks > 1").join(askers, "family").withColumn("asker", every_asker).withColumn("block", pair)
+        asked = asked.select(*members.columns, "block", F.lit(False).alias("asks"))
         edges = edges.union(stored(linked(asking.unionByName(asked))))
 
     # Differing texts under one id are one document.
