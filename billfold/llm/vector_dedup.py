@@ -7,8 +7,8 @@ left out only if the plane between the two centres is farther away than that.  D
 the codes come from lookup tables; a member's own coding error is added to the limit, so no
 partner is lost.  What remains is compared by exact cosine in double precision.
 
-Equal vectors count once and carry their number.  Long lists are split into blocks, and a
-task reports sums and one link per vector, never the pairs.  Vectors that are NULL, zero,
+Equal vectors count once and carry their number.  A list's members and the vectors that look
+into it are both split into blocks, a task compares one block with another, and it reports sums and one link per vector, never the pairs.  Vectors that are NULL, zero,
 of unusual length or with NULL or non-finite components, and those without a label, link
 with nothing.  Rows with the same id count as one vector in the components.
 """
@@ -20,7 +20,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm.occurrences import stars
@@ -29,8 +29,8 @@ from billfold.operators.graph import connected_components, ensure_checkpoint_dir
 
 #: Vectors that the centres and codes are fitted on, vectors for each coarse centre, most centres.
 SAMPLE, LIST_ROWS, LISTS = 20_000, 4_000, 1_024
-#: Subspaces, codes in each, and members of a list that one task compares.
-SUBSPACES, CODES, BLOCK = 8, 256, 4_096
+#: Subspaces, codes in each, and members of a list and vectors looking into it that one task compares.
+SUBSPACES, CODES, BLOCK, ASKING = 8, 256, 4_096, 16_384
 
 
 def link_vectors(df: DataFrame, cosine: float = 0.98, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -66,11 +66,18 @@ def link_vectors(df: DataFrame, cosine: float = 0.98, vec_id: str = "vec_id", ve
     kind = kinds.schema["label"].dataType.simpleString()
     element = kinds.schema["vector"].dataType.simpleString()
     listed = kinds.select("vector", "label", "first", "copies").mapInArrow(lists, f"label {kind}, first bigint, copies bigint, vector {element}, own bigint, probes array<bigint>").checkpoint()
-    blocks = listed.groupBy("label", F.col("own").alias("list")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    columns = ["label", "list", "block", "first", "copies", "vector"]
-    members = listed.withColumnRenamed("own", "list").join(blocks, ["label", "list"]).withColumn("block", F.pmod(F.xxhash64("first"), "blocks")).select(*columns, F.lit(True).alias("member"))
-    asking = listed.withColumn("list", F.explode("probes")).join(blocks, ["label", "list"])
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(*columns, F.lit(False).alias("member"))
+    place = ["label", "list"]
+    stored = listed.withColumnRenamed("own", "list")
+    looking = listed.withColumn("list", F.explode("probes"))
+    blocks = stored.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = blocks.join(looking.groupBy(*place).agg(F.ceil(F.count("*") / ASKING).alias("askers")), place)
+
+    def every(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(number) - 1))
+
+    columns = [*place, "block", "asker", "first", "copies", "vector"]
+    members = stored.join(blocks, place).withColumn("block", F.pmod(F.xxhash64("first"), "blocks")).withColumn("asker", every("askers")).select(*columns, F.lit(True).alias("member"))
+    asking = looking.join(blocks, place).withColumn("asker", F.pmod(F.xxhash64("first"), "askers")).withColumn("block", every("blocks")).select(*columns, F.lit(False).alias("member"))
 
     def compare(table: pa.Table) -> pa.Table:
         member = table["member"].to_numpy()
@@ -98,7 +105,7 @@ def link_vectors(df: DataFrame, cosine: float = 0.98, vec_id: str = "vec_id", ve
         u, v, links = (np.concatenate(x) for x in zip((np.empty(0, np.int64),) * 3, *found, strict=True))
         return pa.table({"u": u, "v": v, "links": links})
 
-    pairs = members.unionByName(asking).groupBy("label", "list", "block").applyInArrow(compare, "u bigint, v bigint, links bigint").checkpoint()
+    pairs = members.unionByName(asking).groupBy(*place, "block", "asker").applyInArrow(compare, "u bigint, v bigint, links bigint").checkpoint()
     counts = pairs.groupBy(F.col("u").alias("first")).agg(F.sum("links").alias("links"))
     edges = pairs.select("u", "v").where("u != v").distinct()
     joined = connected_components(edges.select(F.col("u").alias("k")).union(edges.select("v")).distinct(), edges)

@@ -4,6 +4,7 @@ import base64
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -24,8 +25,20 @@ def vectors(spark):
     return spark.createDataFrame(rows + odd, TABLE).repartition(4).checkpoint(), rows
 
 
-def test_links_match_all_pairs(vectors):
+@pytest.mark.parametrize("block", [None, 20])
+def test_links_match_all_pairs(vectors, monkeypatch, block):
     table, rows = vectors
+    if block:
+        # Tables are what a task compares at once: two blocks, never all vectors.
+        matrix = vector_dedup.matrix
+
+        def bounded(column, size):
+            assert len(column) < 100 or not isinstance(column, pa.ChunkedArray)
+            return matrix(column, size)
+
+        monkeypatch.setattr(vector_dedup, "BLOCK", block)
+        monkeypatch.setattr(vector_dedup, "ASKING", block)
+        monkeypatch.setattr(vector_dedup, "matrix", bounded)
     unit = np.array([r[1] for r in rows])
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     label = np.array([r[2] for r in rows])
