@@ -67,7 +67,7 @@ def read_exports(
     return tables
 
 
-def _run_all(tasks: list[Callable[[], None]]) -> None:
+def run_all(tasks: list[Callable[[], None]]) -> None:
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         for future in [pool.submit(t) for t in tasks]:
             future.result()
@@ -107,7 +107,7 @@ def clean_export(
             write_versioned(spark, output_root, name, run_id, lambda p: write_csv(df, p, COMMA_QUOTE, single_file=True))
 
         tasks.append(task)
-    _run_all(tasks)
+    run_all(tasks)
     rows = [(n, int(o.get["rows_in"]), int(o.get["rows_kept"])) for n, o in observations.items()]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
@@ -194,7 +194,7 @@ def consolidate_billing(
             counts[name] = _write_counted(spark, df, output_root, name, run_id, csv_out, csv_in)
         return run
 
-    _run_all([task(n, df) for n, df in outputs.items()])
+    run_all([task(n, df) for n, df in outputs.items()])
     rows = [(s.name, counts[s.name]) for s in EXPORT_TABLES]
     return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
 
@@ -263,7 +263,7 @@ def remap_facts_job(
             counts[name] = _write_counted(spark, df, output_root, name, run_id, csv_out, csv_in)
 
         tasks.append(task)
-    _run_all(tasks)
+    run_all(tasks)
     return spark.createDataFrame(sorted(counts.items()), ROW_COUNT_SCHEMA)
 
 

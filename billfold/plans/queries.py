@@ -275,7 +275,7 @@ def orphan_line_items(spark: SparkSession, root: str) -> DataFrame:
         frames.append(
             parents.orphans(
                 cleaned(spark, root, spec.name), cleaned(spark, root, parent_table),
-                spec.name, spec.line_key, fk, parent_key,
+                spec.name, spec.record_key, fk, parent_key,
             )
         )
     return cleaning.union_all(frames)

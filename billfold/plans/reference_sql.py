@@ -249,7 +249,7 @@ ORDER_LINES_WITH_PARENT_SQL = _with_parent("order_lines", True)
 INVOICE_LINES_WITH_PARENT_SQL = _with_parent("invoice_lines", True)
 REFUND_LINES_WITH_PARENT_SQL = _with_parent("refund_lines", True)
 ORPHAN_LINE_ITEMS_SQL = " UNION ALL ".join(
-    f"SELECT '{s.name}' AS table_name, o.{s.line_key} AS line_key, o.{s.parent[0]} AS parent_key "
+    f"SELECT '{s.name}' AS table_name, o.{s.record_key} AS line_key, o.{s.parent[0]} AS parent_key "
     f"FROM ({_with_parent(s.name, False)}) o"
     for s in LINE_TABLES
 )

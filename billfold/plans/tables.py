@@ -1,7 +1,8 @@
 """Specifications of the eight export tables.
 
 One place knows the tables: their columns in export order, the key rule of each key
-column, the account column a fact points at, and the parent of each line table.
+column, the dialect of their delimited files, the column that identifies a record, the
+account column a fact points at, and the parent of each line table.
 Operators take column names as arguments; jobs read them from these specs.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from billfold.functions.keys import LITERAL, NUMERIC
+from billfold.sources.csv import COMMA_PIPE, SEMICOLON_PIPE, Dialect
 
 ACCOUNT_COLUMNS = [
     "CLEEMAIL", "EMAIL", "NOM", "PRENOM", "ZIP", "VILLE", "DPT", "PAYS", "LANGUE", "NIC",
@@ -67,9 +69,10 @@ class TableSpec:
     name: str
     columns: list[str]
     keys: list[tuple[str, str]]
+    record_key: str
+    dialect: Dialect = SEMICOLON_PIPE
     account_column: str | None = None
     parent: tuple[str, str, str] | None = None  # (own column, parent table, parent column)
-    line_key: str | None = None
     profile_keys: list[str] = field(default_factory=list)
 
     @property
@@ -77,43 +80,43 @@ class TableSpec:
         return [c for c, _ in self.keys]
 
 
-ACCOUNTS = TableSpec("accounts", ACCOUNT_COLUMNS, [("NIC", NUMERIC)], profile_keys=["NIC"])
+ACCOUNTS = TableSpec("accounts", ACCOUNT_COLUMNS, [("NIC", NUMERIC)], "NIC", COMMA_PIPE, profile_keys=["NIC"])
 PURCHASE_ORDERS = TableSpec(
     "purchase_orders", ORDER_COLUMNS,
-    [("NICPROPRIO", NUMERIC), ("CLECOMMANDE", NUMERIC)],
+    [("NICPROPRIO", NUMERIC), ("CLECOMMANDE", NUMERIC)], "CLECOMMANDE",
     account_column="NIC", profile_keys=["NICPROPRIO", "CLECOMMANDE", "NIC"],
 )
 INVOICES = TableSpec(
     "invoices", INVOICE_COLUMNS,
-    [("CLECOMMANDE", NUMERIC), ("NIC", NUMERIC), ("CLEFACTURE", NUMERIC)],
+    [("CLECOMMANDE", NUMERIC), ("NIC", NUMERIC), ("CLEFACTURE", NUMERIC)], "CLEFACTURE", COMMA_PIPE,
     account_column="NIC", profile_keys=["CLECOMMANDE", "NIC", "CLEFACTURE"],
 )
 PAYMENTS = TableSpec(
     "payments", PAYMENT_COLUMNS,
-    [("CLEPAIEMENT", LITERAL), ("NIC", NUMERIC)],
+    [("CLEPAIEMENT", LITERAL), ("NIC", NUMERIC)], "CLEPAIEMENT", COMMA_PIPE,
     account_column="NIC", profile_keys=["CLEPAIEMENT", "NIC"],
 )
 REFUNDS = TableSpec(
     "refunds", REFUND_COLUMNS,
-    [("ID", NUMERIC), ("NIC", NUMERIC)],
+    [("ID", NUMERIC), ("NIC", NUMERIC)], "ID",
     account_column="NIC", profile_keys=["ID", "NIC"],
 )
 ORDER_LINES = TableSpec(
     "order_lines", ORDER_LINE_COLUMNS,
-    [("CLE", LITERAL), ("CLECOMMANDE", NUMERIC)],
-    parent=("CLECOMMANDE", "purchase_orders", "CLECOMMANDE"), line_key="CLE",
+    [("CLE", LITERAL), ("CLECOMMANDE", NUMERIC)], "CLE",
+    parent=("CLECOMMANDE", "purchase_orders", "CLECOMMANDE"),
     profile_keys=["CLE", "CLECOMMANDE"],
 )
 INVOICE_LINES = TableSpec(
     "invoice_lines", INVOICE_LINE_COLUMNS,
-    [("CLEFACTURE", NUMERIC), ("CLE", NUMERIC)],
-    parent=("CLEFACTURE", "invoices", "CLEFACTURE"), line_key="CLE",
+    [("CLEFACTURE", NUMERIC), ("CLE", NUMERIC)], "CLE",
+    parent=("CLEFACTURE", "invoices", "CLEFACTURE"),
     profile_keys=["CLEFACTURE", "CLE"],
 )
 REFUND_LINES = TableSpec(
     "refund_lines", REFUND_LINE_COLUMNS,
-    [("ID", NUMERIC), ("REFUNDID", NUMERIC)],
-    parent=("REFUNDID", "refunds", "ID"), line_key="ID",
+    [("ID", NUMERIC), ("REFUNDID", NUMERIC)], "ID",
+    parent=("REFUNDID", "refunds", "ID"),
     profile_keys=["ID", "REFUNDID"],
 )
 

@@ -7,6 +7,10 @@ Writes are staged: the data goes to ``ROOT/_attempts/NAME_RUN-<random>`` and the
 finished folder is renamed to its final name, so a final folder is always complete.
 A rerun with the same run id finds completed outputs and can skip them; a crashed
 attempt leaves only its staging folder behind, which a later attempt ignores.
+
+Where renaming a folder copies its files one by one, as in object stores, a stopped run can
+leave a final folder half-filled.  Such a folder lacks the ``_SUCCESS`` file that Spark writes
+last.  A rerun moves it to ``ROOT/_attempts`` and writes the output anew.
 """
 
 from __future__ import annotations
@@ -38,11 +42,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """True when the Hadoop glob ``pattern`` matches at least one path."""
-    fs, hpath = _fs(spark, pattern)
-    found = fs.globStatus(hpath)
-    return found is not None and len(found) > 0
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the output folder ``path`` holds the file that Spark writes last."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers N of the folders ``ROOT/NAME_N``, ascending."""
+    fs, hpath = _fs(spark, f"{root.rstrip('/')}/{name}_*")
+    found = [s.getPath().getName().rpartition("_")[2] for s in fs.globStatus(hpath) or []]
+    return sorted(int(n) for n in found if n.isdigit())
 
 
 def write_versioned(
@@ -56,15 +65,20 @@ def write_versioned(
     """Run ``write(staging_path)`` and publish the result at ``ROOT/NAME_RUN``.
 
     Returns ``(final_path, written)``.  If the final folder already exists the call
-    raises ``FileExistsError`` (the earlier output stays intact), or with
-    ``skip_existing`` returns ``written=False`` without writing.
+    raises ``FileExistsError`` (the earlier output stays intact).  With ``skip_existing``
+    a complete folder is kept, with ``written=False``, and an incomplete one is replaced.
     """
     final = versioned_path(root, name, run_id)
+    staging = f"{root.rstrip('/')}/_attempts/{name}_{run_id}-{uuid.uuid4().hex}"
     if path_exists(spark, final):
-        if skip_existing:
+        if not skip_existing:
+            raise FileExistsError(f"output {final} already exists")
+        if is_complete(spark, final):
             return final, False
-        raise FileExistsError(f"output {final} already exists")
-    staging = f"{root.rstrip('/')}/_attempts/{name}_{run_id}-{uuid.uuid4().hex}"
+        fs, half = _fs(spark, final)
+        fs.mkdirs(_fs(spark, f"{root.rstrip('/')}/_attempts")[1])
+        if not fs.rename(half, _fs(spark, f"{staging}-incomplete")[1]):
+            raise OSError(f"could not set the incomplete output {final} aside")
     write(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billfold.sources.csv import text_schema
-from billfold.sources.versioned import glob_matches, write_versioned
+from billfold.sources.versioned import versions, write_versioned
 
 BATCH_ID = "batch_id"
+#: Batches of a change log that gather before they are folded into one.
+COMPACT_EVERY = 16
 
 # State for joins and aggregations lives in RocksDB, so a large group spills to disk
 # instead of being held in executor memory.
@@ -75,12 +77,40 @@ def publish_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame)
     return written
 
 
+def _parts(spark: SparkSession, root: str) -> tuple[list[str], list[int]]:
+    """Folders that make up a change log, and the numbers of its batches since the last fold."""
+    folded = versions(spark, root, "folded")[-1:]
+    later = [n for n in versions(spark, root, "batch") if not folded or n > folded[0]]
+    root = root.rstrip("/")
+    return [f"{root}/folded_{n}" for n in folded] + [f"{root}/batch_{n}" for n in later], later
+
+
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """Every published batch of a change log (empty with ``schema`` when none exists)."""
-    pattern = f"{root.rstrip('/')}/batch_*"
-    if schema is not None and not glob_matches(spark, pattern):
+    """A change log: its last fold and the batches since (empty with ``schema`` when there are none)."""
+    paths, _ = _parts(spark, root)
+    if schema is not None and not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(pattern)
+    return spark.read.parquet(*paths)
+
+
+def fold_batches(
+    spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame], every: int = COMPACT_EVERY
+) -> bool:
+    """Once ``every`` batches have gathered, write what ``fold`` keeps of the log as one folder.
+
+    Readers then open that folder and later batches only, so a log costs as much to read as
+    what it says, not as its age.  Folders that a fold covers are never read again; the job's
+    owner may remove them.  ``fold`` keeps the log's columns.
+    """
+    _, later = _parts(spark, root)
+    if len(later) < every:
+        return False
+    log = read_batches(spark, root)
+    write_versioned(
+        spark, root, "folded", str(later[-1]),
+        lambda p: fold(log).select(*log.columns).write.mode("errorifexists").parquet(p), skip_existing=True,
+    )
+    return True
 
 
 def start_batch_sink(
