@@ -18,10 +18,12 @@ NULL texts count as empty.  Rows are treated one by one, so repeated ids and row
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -33,6 +35,8 @@ PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 RATE, SUFFIX_FIRST, SEED = 50, 80, 42
 #: Bytes whose shifts are held at a time.
 STRETCH = 1 << 20
+#: Bytes of text that are moved at a time.
+PART = 8 << 20
 
 ARRANGED = (
     StructType().add("n_tokens", LongType()).add("prefix_chars", LongType())
@@ -104,8 +108,8 @@ def restore(data: np.ndarray, bounds: np.ndarray, form: np.ndarray) -> tuple[np.
     """Bytes and bounds of the texts that ``arrange`` was given."""
     begin, end = bounds[:-1], bounds[1:]
     marked = np.flatnonzero(form != "plain")
-    open_, kind, close = data[:-2], data[1:-1], data[2:]
-    marks = np.flatnonzero((open_ == ord("<")) & (close == ord(">")) & np.isin(kind, [m[1] for m in (PREFIX, SUFFIX, MIDDLE)]))
+    marks = np.flatnonzero((data[:-2] == ord("<")) & (data[2:] == ord(">")))
+    marks = marks[np.isin(data[marks + 1], [m[1] for m in (PREFIX, SUFFIX, MIDDLE)])]
     text = np.searchsorted(bounds, marks, side="right") - 1
     marks = marks[(form[text] != "plain") & (marks + 3 <= end[text])]
     if len(marks) != 3 * len(marked):
@@ -140,8 +144,14 @@ def _characters(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return counts
 
 
-@F.arrow_udf(ARRANGED)
-def _arranged(texts: pa.Array, one: pa.Array, two: pa.Array, forms: pa.Array) -> pa.Array:
+def _in_parts(work: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array) -> pa.Array:
+    """What ``work`` makes of a batch, given about ``PART`` bytes of text at a time."""
+    part = np.cumsum(pc.binary_length(texts).fill_null(0)) // PART
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return pa.concat_arrays([work(*(c.slice(a, b - a) for c in (texts, *more))) for a, b in pairwise(cuts)])
+
+
+def _arrange_texts(texts: pa.Array, one: pa.Array, two: pa.Array, forms: pa.Array) -> pa.Array:
     data, bounds = _bytes_of(texts)
     form = np.array(forms.to_pylist(), dtype=object)
     ends = token_ends(data, bounds)
@@ -159,9 +169,18 @@ def _arranged(texts: pa.Array, one: pa.Array, two: pa.Array, forms: pa.Array) ->
     )
 
 
+def _restore_texts(texts: pa.Array, forms: pa.Array) -> pa.Array:
+    return _texts_of(*restore(*_bytes_of(texts), np.array(forms.to_pylist(), dtype=object)))
+
+
+@F.arrow_udf(ARRANGED)
+def _arranged(texts: pa.Array, one: pa.Array, two: pa.Array, forms: pa.Array) -> pa.Array:
+    return _in_parts(_arrange_texts, texts, one, two, forms)
+
+
 @F.arrow_udf(StringType())
 def _restored(texts: pa.Array, forms: pa.Array) -> pa.Array:
-    return _texts_of(*restore(*_bytes_of(texts), np.array(forms.to_pylist(), dtype=object)))
+    return _in_parts(_restore_texts, texts, forms)
 
 
 def arrangement(
