@@ -2,39 +2,36 @@
 
 * ``clean_export``: clean the eight exports by their key rules and write each as one
   CSV file with a header to its own new folder.
-* ``consolidate_billing``: clean everything, keep one account per email, remap the
+* ``consolidate``: clean everything, keep one account per email, remap the
   four fact tables to master accounts, keep line items whose parent survived, and
   write all outputs under one run id.
 
 Both take an input root, an output root and an optional run id.  Inputs are checked
-for their expected columns before anything is written.  Row counts are gathered with
-``DataFrame.observe`` while the outputs are written, so counting costs no extra pass.
-Outputs are published atomically (see ``billfold.sources.versioned``); a rerun with
-the same run id keeps completed outputs and writes only the missing ones.
+for their expected columns before anything is written.  Counts of outputs are read back
+from the written files.  Outputs are published atomically (see ``billfold.sources.versioned``);
+a rerun with the same run id keeps completed outputs and writes only the missing ones.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from billfold.functions.keys import all_keys_pass
 from billfold.operators import cleaning, identity, parents, remap
-from billfold.operators.skew import salted_join
 from billfold.plans.tables import EXPORT_TABLES, FACT_TABLES, LINE_TABLES, REFUND_REMAP_DROPPED, SPECS
 from billfold.sources.catalog import read_table
-from billfold.sources.csv import COMMA_QUOTE, Dialect, read_csv, write_csv
-from billfold.sources.versioned import new_run_id, path_exists, versioned_path, write_versioned
+from billfold.sources.csv import COMMA_QUOTE, Dialect, check_headers, read_csv, read_rows, write_csv
+from billfold.sources.versioned import is_complete, new_run_id, path_exists, versioned_path, write_versioned
 
-COUNTS_SCHEMA = StructType(
-    [StructField("table_name", StringType()), StructField("rows_in", LongType()), StructField("rows_kept", LongType())]
-)
-ROW_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
+#: Output of the consolidation that is no export: account ids found under several emails.
+CONFLICTS = "account_id_conflicts"
+KEPT, WRITTEN = "kept", "written"
+
+A, B = TypeVar("A"), TypeVar("B")
 
 # Concurrent output writes: each is its own Spark job, so single-writer stages overlap.
 WRITE_THREADS = 8
@@ -50,8 +47,8 @@ def read_exports(
     """The eight exports as text tables, each checked for its expected columns.
 
     ``input_format="parquet"`` reads ``ROOT/NAME.parquet``; ``"csv"`` reads the
-    delimited files under ``ROOT/NAME`` in the dialect given per table (comma with
-    ``|`` quotes by default), binding the header to the table's column list.
+    delimited files under ``ROOT/NAME``, each table in its own dialect unless ``dialects``
+    names another, after checking the header of every file.
     """
     tables = {}
     for spec in EXPORT_TABLES:
@@ -60,17 +57,22 @@ def read_exports(
         if input_format == "parquet":
             tables[spec.name] = read_table(spark, input_root, spec.name, check_columns=True)
         elif input_format == "csv":
-            dialect = (dialects or {}).get(spec.name, Dialect(",", "|"))
-            tables[spec.name] = read_csv(spark, f"{input_root.rstrip('/')}/{spec.name}", dialect, columns=spec.columns)
+            dialect, folder = (dialects or {}).get(spec.name, spec.dialect), f"{input_root.rstrip('/')}/{spec.name}"
+            check_headers(spark, folder, dialect, spec.columns)
+            tables[spec.name] = read_csv(spark, folder, dialect, columns=spec.columns)
         else:
             raise ValueError(f"unknown input format {input_format!r}")
     return tables
 
 
-def run_all(tasks: list[Callable[[], None]]) -> None:
+def in_parallel(work: Callable[[A], B], items: Iterable[A]) -> list[B]:
+    """The results of ``work`` on all items, in their order; their Spark jobs overlap."""
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
+        return list(pool.map(work, items))
+
+
+def run_all(tasks: list[Callable[[], None]]) -> None:
+    in_parallel(lambda task: task(), tasks)
 
 
 def clean_export(
@@ -92,111 +94,99 @@ def clean_export(
                 if path_exists(spark, versioned_path(output_root, s.name, run_id))]
     if existing:
         raise FileExistsError(f"outputs already exist: {existing}")
-    observations: dict[str, Observation] = {}
-    tasks = []
-    for spec in EXPORT_TABLES:
-        keep = all_keys_pass(spec.keys)
-        obs = Observation(f"clean_{spec.name}_{uuid.uuid4().hex}")
-        observations[spec.name] = obs
-        counted = tables[spec.name].observe(
-            obs, F.count(F.lit(1)).alias("rows_in"), F.count_if(keep).alias("rows_kept")
-        )
-        cleaned = counted.where(keep)
 
-        def task(name=spec.name, df=cleaned):
-            write_versioned(spark, output_root, name, run_id, lambda p: write_csv(df, p, COMMA_QUOTE, single_file=True))
+    def write(spec) -> None:
+        kept = cleaning.clean(tables[spec.name], spec.keys)
+        write_versioned(spark, output_root, spec.name, run_id, lambda p: write_csv(kept, p, COMMA_QUOTE, single_file=True))
 
-        tasks.append(task)
-    run_all(tasks)
-    rows = [(n, int(o.get["rows_in"]), int(o.get["rows_kept"])) for n, o in observations.items()]
-    return spark.createDataFrame(rows, COUNTS_SCHEMA)
+    in_parallel(write, EXPORT_TABLES)
+    return cleaning.union_all([cleaning.row_counts(tables[s.name], s.name, s.keys) for s in EXPORT_TABLES])
 
 
-def _write_counted(
-    spark: SparkSession,
-    df: DataFrame,
-    output_root: str,
-    name: str,
-    run_id: str,
-    writer: Callable[[DataFrame, str], None],
-    reader: Callable[[str], DataFrame],
-) -> int:
-    """Publish ``df`` as ``NAME_RUN`` unless already complete; return its row count."""
-    final = versioned_path(output_root, name, run_id)
-    if path_exists(spark, final):
-        return reader(final).count()
-    obs = Observation(f"rows_{name}_{uuid.uuid4().hex}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    path, written = write_versioned(spark, output_root, name, run_id, lambda p: writer(counted, p), skip_existing=True)
-    if written:
-        return int(obs.get["n"])
-    return reader(path).count()
+def _publish(spark: SparkSession, df: DataFrame, output_root: str, name: str, run_id: str, parquet: bool = False) -> str:
+    """Write ``df`` as ``NAME_RUN``, unless the run has it already; tell which of both."""
+    write = (lambda p: df.write.mode("errorifexists").parquet(p)) if parquet else (lambda p: write_csv(df, p, COMMA_QUOTE))
+    return WRITTEN if write_versioned(spark, output_root, name, run_id, write, skip_existing=True)[1] else KEPT
 
 
-def consolidate_billing(
+def manifest(spark: SparkSession, output_root: str, run_id: str, status: dict[str, str]) -> DataFrame:
+    """One row per output of a run, with the rows counted in its files, and what the run did with it."""
+
+    def counted(name: str) -> DataFrame:
+        path = versioned_path(output_root, name, run_id)
+        rows = spark.read.parquet(path) if name == CONFLICTS else read_rows(spark, path)
+        return rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(run_id).alias("run_id"), "row_count", F.lit(status[name]).alias("status")
+        )
+
+    return cleaning.union_all(in_parallel(counted, status))
+
+
+def consolidate(
     spark: SparkSession,
     input_root: str,
     output_root: str,
     run_id: str | None = None,
     input_format: str = "parquet",
     dialects: dict[str, Dialect] | None = None,
+    only: list[str] | None = None,
 ) -> DataFrame:
-    """Run the whole consolidation and return ``table_name, row_count`` per output.
+    """Run the whole consolidation and return its ``manifest``.
 
     Outputs (all under one run id): ``accounts`` (one row per email group),
     ``purchase_orders``, ``invoices``, ``payments``, ``refunds`` (cleaned, account
     replaced by the master), the three line tables (cleaned lines whose parent is in
-    an output fact), plus two Parquet side tables: ``identity_map`` and
-    ``account_id_conflicts`` (ids under several email groups).
+    an output fact), and ``account_id_conflicts`` (ids under several email groups) as Parquet.
+
+    ``only`` names the outputs to write now; a later run with the same id writes the others.  Outputs that
+    are complete stay untouched, and half-written ones are replaced.
     """
     run_id = run_id or new_run_id()
     tables = read_exports(spark, input_root, input_format, dialects)
     cleaned = {s.name: cleaning.clean(tables[s.name], s.keys) for s in EXPORT_TABLES}
-
-    def parquet_writer(df: DataFrame, path: str) -> None:
-        df.write.mode("errorifexists").parquet(path)
-
-    def csv_out(df: DataFrame, path: str) -> None:
-        write_csv(df, path, COMMA_QUOTE)
-
-    def csv_in(path: str) -> DataFrame:
-        return read_csv(spark, path, COMMA_QUOTE)
+    chosen = [*cleaned, CONFLICTS] if only is None else only
+    if unknown := set(chosen) - {*cleaned, CONFLICTS}:
+        raise ValueError(f"no such outputs: {sorted(unknown)}")
+    for spec in LINE_TABLES:
+        parent = spec.parent[1]
+        if spec.name in chosen and parent not in chosen and not is_complete(spark, versioned_path(output_root, parent, run_id)):
+            raise ValueError(f"{spec.name} needs the output {parent}")
 
     # The identity map is built once, written, and read back: every remap reuses the
     # stored table instead of recomputing the grouping, and its lineage is cut.
-    id_map_path, _ = write_versioned(
-        spark, output_root, "identity_map", run_id,
-        lambda p: parquet_writer(identity.identity_map(cleaned["accounts"]), p),
-        skip_existing=True,
-    )
-    id_map = spark.read.parquet(id_map_path)
-    write_versioned(
-        spark, output_root, "account_id_conflicts", run_id,
-        lambda p: parquet_writer(identity.id_conflicts(cleaned["accounts"]), p),
-        skip_existing=True,
-    )
+    _publish(spark, identity.identity_map(cleaned["accounts"]), output_root, "identity_map", run_id, parquet=True)
+    id_map = spark.read.parquet(versioned_path(output_root, "identity_map", run_id))
 
-    outputs: dict[str, DataFrame] = {"accounts": identity.survivors(cleaned["accounts"])}
-    known_ids = id_map.select(F.col("id").alias("NIC")).distinct()
-    parent_keys: dict[str, DataFrame] = {}
-    for spec in FACT_TABLES:
-        outputs[spec.name] = remap.remap(cleaned[spec.name], id_map, spec.account_column)
-        # Facts that survive the remap are those whose account is in the map.
-        parent_keys[spec.name] = salted_join(cleaned[spec.name], known_ids, spec.account_column, "left_semi")
-    for spec in LINE_TABLES:
+    first = {"accounts": identity.survivors(cleaned["accounts"]), CONFLICTS: identity.id_conflicts(cleaned["accounts"])}
+    first |= {s.name: remap.remap(cleaned[s.name], id_map, s.account_column) for s in FACT_TABLES}
+
+    def with_parent(spec) -> DataFrame:
+        """Lines whose parent stands in the published output, so that no account is looked up again."""
         fk, parent_table, parent_key = spec.parent
-        outputs[spec.name] = parents.with_parent(cleaned[spec.name], parent_keys[parent_table], fk, parent_key)
+        parent = read_rows(spark, versioned_path(output_root, parent_table, run_id), SPECS[parent_table].columns)
+        return parents.with_parent(cleaned[spec.name], parent, fk, parent_key)
+
+    def write(name: str) -> str:
+        df = first[name] if name in first else with_parent(SPECS[name])
+        return _publish(spark, df, output_root, name, run_id, parquet=name == CONFLICTS)
 
-    counts: dict[str, int] = {}
+    status = {}
+    for names in ([n for n in chosen if n in first], [n for n in chosen if n not in first]):
+        status |= zip(names, in_parallel(write, names), strict=True)
+    return manifest(spark, output_root, run_id, status)
 
-    def task(name: str, df: DataFrame) -> Callable[[], None]:
-        def run() -> None:
-            counts[name] = _write_counted(spark, df, output_root, name, run_id, csv_out, csv_in)
-        return run
 
-    run_all([task(n, df) for n, df in outputs.items()])
-    rows = [(s.name, counts[s.name]) for s in EXPORT_TABLES]
-    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
+def consolidate_billing(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    run_id: str | None = None,
+    input_format: str = "parquet",
+    dialects: dict[str, Dialect] | None = None,
+) -> DataFrame:
+    """``consolidate``, returning ``table_name, row_count`` of the eight tables."""
+    outputs = consolidate(spark, input_root, output_root, run_id, input_format, dialects)
+    return outputs.where(F.col("table_name") != CONFLICTS).select("table_name", "row_count")
 
 
 def unique_accounts_job(
@@ -235,36 +225,17 @@ def remap_facts_job(
     names = ["accounts"] + [s.name for s in FACT_TABLES]
     tables = read_exports(spark, input_root, input_format, dialects, only=names)
     accounts = cleaning.clean(tables["accounts"], SPECS["accounts"].keys)
-    id_map_path, _ = write_versioned(
-        spark, output_root, "identity_map", run_id,
-        lambda p: identity.identity_map(accounts).write.mode("errorifexists").parquet(p),
-        skip_existing=True,
-    )
-    id_map = spark.read.parquet(id_map_path)
-
-    def csv_out(df: DataFrame, path: str) -> None:
-        write_csv(df, path, COMMA_QUOTE)
-
-    def csv_in(path: str) -> DataFrame:
-        return read_csv(spark, path, COMMA_QUOTE)
-
-    counts: dict[str, int] = {}
-    tasks = []
-    for spec in FACT_TABLES:
-        if spec.name == "refunds":
-            fact = tables[spec.name]
-            columns = [c for c in spec.columns if c != REFUND_REMAP_DROPPED]
-        else:
-            fact = cleaning.clean(tables[spec.name], spec.keys)
-            columns = None
-        remapped = remap.remap(fact, id_map, spec.account_column, columns=columns)
+    _publish(spark, identity.identity_map(accounts), output_root, "identity_map", run_id, parquet=True)
+    id_map = spark.read.parquet(versioned_path(output_root, "identity_map", run_id))
 
-        def task(name=f"{spec.name}_remapped", df=remapped) -> None:
-            counts[name] = _write_counted(spark, df, output_root, name, run_id, csv_out, csv_in)
+    def write(spec) -> tuple[str, str]:
+        raw = spec.name == "refunds"
+        fact = tables[spec.name] if raw else cleaning.clean(tables[spec.name], spec.keys)
+        columns = [c for c in spec.columns if not raw or c != REFUND_REMAP_DROPPED]
+        name = f"{spec.name}_remapped"
+        return name, _publish(spark, remap.remap(fact, id_map, spec.account_column, columns=columns), output_root, name, run_id)
 
-        tasks.append(task)
-    run_all(tasks)
-    return spark.createDataFrame(sorted(counts.items()), ROW_COUNT_SCHEMA)
+    return manifest(spark, output_root, run_id, dict(in_parallel(write, FACT_TABLES))).select("table_name", "row_count")
 
 
 def write_table(

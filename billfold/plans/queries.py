@@ -14,9 +14,10 @@ from pyspark.sql.window import Window
 from billfold.functions.keys import decimal_cents
 from billfold.operators import cleaning, graph, identity, matching, parents, remap, sketches
 from billfold.operators.skew import salted_join
-from billfold.plans import reports
+from billfold.plans import customers, documents, reports
 from billfold.plans.tables import (
     EXPORT_TABLES,
+    FACT_TABLES,
     INVOICES,
     LINE_TABLES,
     ORDER_ACCOUNT_REFERENCES,
@@ -333,6 +334,29 @@ def late_fact_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.retention_cohorts(clean_purchase_orders(spark, root), _pairs(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    bought = customers.products_bought(clean_order_lines(spark, root), clean_purchase_orders(spark, root), _pairs(spark, root))
+    return customers.bought_together(bought)
+
+
+def order_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return documents.order_settlement(*[cleaned(spark, root, s.name) for s in FACT_TABLES])
+
+
+def customer_statements(spark: SparkSession, root: str) -> DataFrame:
+    return documents.customer_statements(
+        clean_purchase_orders(spark, root), clean_payments(spark, root), clean_refunds(spark, root), _pairs(spark, root)
+    )
+
+
+def document_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    tables = {s.name: cleaned(spark, root, s.name) for s in [PURCHASE_ORDERS, INVOICES, REFUNDS, *LINE_TABLES]}
+    return documents.document_totals_check(tables, tables)
+
 
 # ---------------------------------------------------------------- raw export lines
 

@@ -369,6 +369,15 @@ FORK_CHAIN_ROOTS_SQL = (
     "CAST(CASE WHEN pc.id IS NULL THEN last.depth END AS INTEGER) AS depth "
     "FROM last LEFT JOIN pc ON pc.id = last.cur"
 )
+FORK_CHAIN_REMAP_SQL = (
+    f"WITH roots AS ({FORK_CHAIN_ROOTS_SQL}), ids AS ({IDENTITY_MAP_SQL}), "
+    "known AS (SELECT id, coalesce(any_value(root_id), id) AS root_id, min(master_id) AS master_id FROM roots JOIN ids USING (id) GROUP BY id) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, {SPECS[name].record_key} AS record_key, NIC AS account_id, root_id, master_id "
+        f"FROM ({_clean(name)}) f JOIN known ON id = NIC"
+        for name in ("purchase_orders", "invoices")
+    )
+)
 LINKED_ACCOUNT_COMPONENTS_SQL = (
     f"WITH RECURSIVE {_ACC}, nodes AS (SELECT DISTINCT NIC AS id FROM acc), "
     "pairs AS (SELECT DISTINCT EMAIL AS e, NIC AS id FROM acc WHERE NOT (EMAIL IS NULL OR trim(EMAIL) IN ('', 'null'))), "
@@ -387,6 +396,83 @@ SAME_PERSON_CANDIDATES_SQL = (
     "GROUP BY 1, 2, 3 HAVING count(DISTINCT EMAIL) >= 2"
 )
 
+# ------------------------------------------------------------------ customers' behaviour
+
+CUSTOMER_RETENTION_COHORTS_SQL = (
+    f"WITH {_ACC}, {_PAIRS}, months AS (SELECT DISTINCT email, strptime(substr(DATE, 1, 7), '%Y-%m') AS month "
+    f"FROM ({_clean('purchase_orders')}) o JOIN pairs ON id = NIC WHERE regexp_matches(DATE, '^[0-9]{{4}}-(0[1-9]|1[0-2])')), "
+    "firsts AS (SELECT email, min(month) AS first FROM months GROUP BY email), "
+    "sizes AS (SELECT first, count(*) AS size FROM firsts GROUP BY first) "
+    "SELECT strftime(first, '%Y-%m') AS cohort_month, CAST(date_diff('month', first, month) AS INTEGER) AS months_later, "
+    "any_value(size) AS cohort_size, count(*) AS n_customers FROM months JOIN firsts USING (email) JOIN sizes USING (first) GROUP BY first, month"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"WITH {_ACC}, {_PAIRS}, bought AS (SELECT DISTINCT email, PLAN AS product FROM ({_clean('order_lines')}) l "
+    f"JOIN ({_clean('purchase_orders')}) o USING (CLECOMMANDE) JOIN pairs ON id = o.NIC WHERE PLAN IS NOT NULL), "
+    "each AS (SELECT product, count(*) AS n FROM bought GROUP BY product), "
+    "couples AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS n_both "
+    "FROM bought a JOIN bought b ON a.email = b.email AND a.product < b.product GROUP BY 1, 2) "
+    "SELECT product_a, product_b, n_both, a.n AS n_a, b.n AS n_b, "
+    "n_both * (SELECT count(DISTINCT email) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift "
+    "FROM couples JOIN each a ON a.product = product_a JOIN each b ON b.product = product_b"
+)
+
+# ------------------------------------------------------------------ what is owed
+
+
+def _distinct(name: str) -> str:
+    return f"(SELECT DISTINCT * FROM ({_clean(name)}) t)"
+
+
+def _cents_of_sum(amount: str, where: str = "TRUE") -> str:
+    return f"CAST(coalesce(sum(CASE WHEN {where} THEN {amount} END), 0) AS BIGINT)"
+
+
+_INTEGER_AMOUNT = "TRY_CAST(AMOUNTINCENTS AS BIGINT)"
+_LINE_CENTS = "CAST(round(TRY_CAST(QUANTITE AS DECIMAL(18,4)) * TRY_CAST(PRIXUNITAIREHT AS DECIMAL(18,4)) * 100) AS BIGINT)"
+
+ORDER_SETTLEMENT_SQL = (
+    "WITH facts AS ("
+    f"SELECT CLECOMMANDE AS k, 'o' AS t, {_cents('TOTALTTC')} AS c FROM {_distinct('purchase_orders')} o UNION ALL "
+    f"SELECT CLECOMMANDE, CASE WHEN TYPE = 'invoice' THEN 'i' END, {_cents('TOTALHT')} FROM {_distinct('invoices')} i UNION ALL "
+    f"SELECT BC, CASE WHEN ETAT = 'done' THEN 'p' END, {_INTEGER_AMOUNT} FROM {_distinct('payments')} p UNION ALL "
+    f"SELECT ORDERID, 'r', {_cents('TOTALPRICEWITHVAT')} FROM {_distinct('refunds')} r), "
+    "sums AS (SELECT k AS order_id, count(*) FILTER (WHERE t = 'o') AS n_orders, "
+    + ", ".join(
+        f"{_cents_of_sum('c', f't = {t!r}')} AS {n}"
+        for t, n in (("o", "ordered_cents"), ("i", "invoiced_ht_cents"), ("p", "paid_cents"), ("r", "refunded_cents"))
+    )
+    + " FROM facts GROUP BY k) SELECT *, ordered_cents - paid_cents + refunded_cents AS owed_cents FROM sums"
+)
+
+CUSTOMER_STATEMENTS_SQL = (
+    f"WITH {_ACC}, {_PAIRS}, facts AS ("
+    f"SELECT NIC, 'order' AS entry_type, CLECOMMANDE AS entry_key, DATE AS entry_time, {_cents('TOTALTTC')} AS c FROM {_distinct('purchase_orders')} o "
+    f"UNION ALL SELECT NIC, 'payment', CLEPAIEMENT, DATE_DONE, -{_INTEGER_AMOUNT} FROM {_distinct('payments')} p WHERE ETAT = 'done' "
+    f"UNION ALL SELECT NIC, 'refund', ID, DATE, {_cents('TOTALPRICEWITHVAT')} FROM {_distinct('refunds')} r) "
+    "SELECT email, entry_type, entry_key, entry_time, coalesce(c, 0) AS amount_cents, "
+    "CAST(sum(coalesce(c, 0)) OVER (PARTITION BY email ORDER BY entry_time NULLS FIRST) AS BIGINT) AS balance_cents "
+    "FROM facts JOIN pairs ON id = NIC"
+)
+
+_DOCUMENT_FACTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {key} AS document_id, {document} AS is_document, {cents} AS c FROM {_distinct(source)} t"
+    for source, table, key, document, cents in (
+        ("purchase_orders", "purchase_orders", "CLECOMMANDE", True, _cents("TOTALHT")),
+        ("invoices", "invoices", "CLEFACTURE", True, _cents("TOTALHT")),
+        ("refunds", "refunds", "ID", True, _cents("TOTALPRICE")),
+        ("order_lines", "purchase_orders", "CLECOMMANDE", False, _LINE_CENTS),
+        ("invoice_lines", "invoices", "CLEFACTURE", False, _cents("TOTALHT")),
+        ("refund_lines", "refunds", "REFUNDID", False, _cents("TOTALPRICE")),
+    )
+)
+DOCUMENT_TOTALS_CHECK_SQL = (
+    f"WITH sums AS (SELECT table_name, document_id, count(*) FILTER (WHERE is_document) AS n_documents, "
+    f"count(*) FILTER (WHERE NOT is_document) AS n_lines, {_cents_of_sum('c', 'is_document')} AS document_cents, "
+    f"{_cents_of_sum('c', 'NOT is_document')} AS lines_cents FROM ({_DOCUMENT_FACTS}) f GROUP BY 1, 2) "
+    "SELECT *, document_cents - lines_cents AS difference_cents FROM sums"
+)
+
 # ------------------------------------------------------------------ export lines
 
 _HEADER = "(SELECT arg_min(line, file_name) FROM account_export_lines WHERE line_no = 1)"
@@ -456,6 +542,11 @@ REFERENCE_SQL = {
     "customer_billing_summary": CUSTOMER_BILLING_SUMMARY_SQL,
     "monthly_orders_by_zone": MONTHLY_ORDERS_BY_ZONE_SQL,
     "late_fact_counts": LATE_FACT_COUNTS_SQL,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "order_settlement": ORDER_SETTLEMENT_SQL,
+    "customer_statements": CUSTOMER_STATEMENTS_SQL,
+    "document_totals_check": DOCUMENT_TOTALS_CHECK_SQL,
     "text_scan_drop_headers": TEXT_SCAN_DROP_HEADERS_SQL,
     "malformed_export_lines": MALFORMED_EXPORT_LINES_SQL,
     "export_part_inventory": EXPORT_PART_INVENTORY_SQL,

@@ -61,6 +61,13 @@ ORDER_ACCOUNT_REFERENCES = [
     "NICPAYMENT",
 ]
 
+# Columns of any table that name accounts, and personal data and secrets with no use in analysis.
+ACCOUNT_IDS = [*ORDER_ACCOUNT_REFERENCES, "FORKEDFROMNIC"]
+PERSONAL = [
+    "CLEEMAIL", "NOM", "PRENOM", "ZIP", "VILLE", "TELEPHONE", "FAX", "ORGANISATION", "REMOTEIP", "DOMAINE",
+    "PASSWORD", "SIGNATUREVALUE",
+]
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -17,6 +17,8 @@ Spark's CSV options need care to keep values intact:
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -104,6 +106,46 @@ def read_csv(
     return drop_header_rows(table) if drop_headers else table
 
 
+def read_rows(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The rows of an output written by ``write_csv``, also where values hold line breaks."""
+    reader = csv_reader(spark, COMMA_QUOTE).option("multiLine", True)
+    return (reader if columns is None else reader.schema(text_schema(columns))).csv(path)
+
+
+def first_lines(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The first line of every data file in ``folder``, by path; '' for an empty file.
+
+    Only the beginning of each file is opened, so this costs no pass over the data.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(status) -> tuple[str, str]:
+        path = status.getPath()
+        stream, codec = fs.open(path), codecs.getCodec(path)
+        try:
+            text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return path.toString(), jvm.java.io.BufferedReader(text).readLine() or ""
+        finally:
+            stream.close()
+
+    files = [s for s in fs.listStatus(root) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(pool.map(first_line, files))
+
+
+def check_headers(spark: SparkSession, folder: str, dialect: Dialect, columns: list[str]) -> None:
+    """Raise ``ValueError`` if a file in ``folder`` doesn't begin with the expected column names."""
+    wrong = [
+        path for path, line in first_lines(spark, folder).items()
+        if line and next(csv.reader([line], delimiter=dialect.sep, quotechar=dialect.quote)) != columns
+    ]
+    if wrong:
+        raise ValueError(f"files with an unexpected header: {sorted(wrong)[:5]}")
+
+
 def drop_header_rows(df: DataFrame) -> DataFrame:
     """Rows of a parsed table that are not a repeat of its header line.
 

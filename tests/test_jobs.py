@@ -33,6 +33,45 @@ def test_consolidation_writes_only_missing_outputs(spark, sf001):
     assert again == first and os.path.isdir(f"{out}/refunds_8")
 
 
+def test_a_restart_keeps_complete_outputs_and_replaces_half_written_ones(spark, sf001):
+    out = _fresh()
+    first = jobs.consolidate(spark, sf001, out, run_id="9", only=["accounts", "purchase_orders"]).collect()
+    assert {(r.table_name, r.status) for r in first} == {("accounts", "written"), ("purchase_orders", "written")}
+    # An output whose files were only partly moved when the run stopped.
+    os.makedirs(f"{out}/invoices_9")
+    with open(f"{out}/invoices_9/part-0.csv", "w") as f:
+        f.write("half\n")
+    stamps = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/accounts_9/*") + glob.glob(f"{out}/purchase_orders_9/*")}
+    rows = {r.table_name: r for r in jobs.consolidate(spark, sf001, out, run_id="9").collect()}
+    assert {n for n, r in rows.items() if r.status == "kept"} == {"accounts", "purchase_orders"} and len(rows) == 9
+    assert {r.run_id for r in rows.values()} == {"9"}
+    assert {p: os.path.getmtime(p) for p in stamps} == stamps
+    whole = {r.table_name: r.row_count for r in jobs.consolidate(spark, sf001, _fresh(), run_id="1").collect()}
+    assert {n: r.row_count for n, r in rows.items()} == whole
+    with pytest.raises(ValueError, match="refund_lines"):
+        jobs.consolidate(spark, sf001, _fresh(), only=["refund_lines"])
+
+
+def test_a_wrong_header_stops_the_job_before_any_output(spark, sf001):
+    from billfold.plans.tables import EXPORT_TABLES
+    from billfold.sources.csv import write_csv
+
+    exports, out = _fresh(), _fresh()
+    for spec in EXPORT_TABLES:
+        write_csv(spark.read.parquet(f"{sf001}/{spec.name}.parquet"), f"{exports}/{spec.name}", spec.dialect)
+    counts = jobs.clean_export(spark, exports, out, run_id="1", input_format="csv").collect()
+    assert {r.table_name: r.rows_kept for r in counts} == {
+        s.name: spark.read.option("header", True).csv(f"{out}/{s.name}_1").count() for s in EXPORT_TABLES
+    }
+    with open(f"{exports}/refund_lines/late.csv", "w") as f:
+        f.write("ID;LIBELLE\n1;x\n")
+    out = _fresh()
+    for job in (jobs.clean_export, jobs.consolidate):
+        with pytest.raises(ValueError, match="late.csv"):
+            job(spark, exports, out, run_id="2", input_format="csv")
+    assert os.listdir(out) == []
+
+
 def test_inputs_are_checked_before_writing(spark, sf001):
     broken = _fresh()
     for path in glob.glob(f"{sf001}/*.parquet"):

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from billfold.functions.keys import decimal_cents, numeric_key
 from billfold.operators.skew import salted_join
 from billfold.plans import queries, written
+from billfold.plans.reference_sql import FORK_CHAIN_REMAP_SQL
+from billfold.plans.tables import ACCOUNTS, INVOICES, PURCHASE_ORDERS
 from billfold.sources.csv import COMMA_PIPE, COMMA_QUOTE, SEMICOLON_PIPE, read_csv, write_csv
+from tests.compare import assert_same_rows
 
 
 def _folders(spark, name):
@@ -32,6 +35,33 @@ def test_written_results_equal_the_query_and_are_new_each_time(spark, sf001):
         assert len(new) == 2 and all(glob.glob(f"{f}/part-*.csv") for f in new)
 
 
+def test_facts_of_forked_accounts_move_to_the_root(spark, sf001, odd):
+    for root in (sf001, odd):
+        before = _folders(spark, "invoices_at_root")
+        found = written.fork_chain_remap(spark, root)
+        assert_same_rows(found, FORK_CHAIN_REMAP_SQL, root, ["accounts", "purchase_orders", "invoices"])
+        (folder,) = _folders(spark, "invoices_at_root") - before
+        invoices = found.where("table_name = 'invoices'")
+        rows = read_csv(spark, folder, COMMA_QUOTE, lossless=True, drop_headers=False)
+        assert rows.columns == INVOICES.columns
+        _same(rows.selectExpr("CLEFACTURE", "NIC"), invoices.selectExpr("record_key CLEFACTURE", "root_id NIC"))
+
+
+def test_circular_and_branching_forks_are_their_own_root(spark, tmp_path):
+    """Accounts made up for the test: 3 -> 2 -> 1, 4 <-> 5 <- 6, and 7 with the parents 1 and 2, above 8."""
+    links = [("1", None), ("2", "1"), ("3", "2"), ("3", "2"), ("4", "5"), ("5", "4"), ("6", "5"), ("7", "1"), ("7", "2"), ("8", "7"), ("9", "404")]
+    for spec, rows in (
+        (ACCOUNTS, [{"NIC": n, "FORKEDFROMNIC": p, "EMAIL": n} for n, p in links]),
+        (PURCHASE_ORDERS, [{"NIC": str(n), "NICPROPRIO": "1", "CLECOMMANDE": str(100 + n)} for n in range(1, 11)]),
+        (INVOICES, []),
+    ):
+        table = spark.createDataFrame([tuple(r.get(c) for c in spec.columns) for r in rows], ", ".join(f"{c} string" for c in spec.columns))
+        table.write.parquet(f"{tmp_path}/{spec.name}.parquet")
+    rows = written.fork_chain_remap(spark, str(tmp_path)).collect()
+    assert {r.account_id: r.root_id for r in rows} == {"1": "1", "2": "1", "3": "1"} | {n: n for n in "456789"}
+    assert len(rows) == 9 and all(r.master_id == r.account_id for r in rows)
+
+
 def test_compaction_writes_one_ordered_file(spark, sf001):
     before = _folders(spark, "compacted")
     rows = written.compact_parts(spark, sf001).orderBy("line_no").collect()
