@@ -22,7 +22,9 @@ from billfold.llm.texts import mix
 #: Bytes of text for each group of names.
 GROUP_BYTES = 8 << 20
 #: Entries that a task holds before it packs them.
-BLOCK_ENTRIES = 1 << 20
+BLOCK_ENTRIES = 1 << 19
+#: Rows whose texts are Python objects at a time.
+FEW_ROWS = 256
 #: Stands for a NULL document id, and sorts before all others.
 NO_ID = -(1 << 63)
 
@@ -78,9 +80,9 @@ def blocks(batches: Iterable[pa.RecordBatch], entries_of: EntriesOf) -> Iterator
         held.clear()
         return out
 
-    for batch in batches:
-        texts, more = batch.column(1).cast(pa.binary()), batch.columns[2:]
-        for doc, text, *values in zip(*(c.to_pylist() for c in (batch.column(0), texts, *more)), strict=True):
+    for part in (b.slice(a, FEW_ROWS) for b in batches for a in range(0, b.num_rows, FEW_ROWS)):
+        texts, more = part.column(1).cast(pa.binary()), part.columns[2:]
+        for doc, text, *values in zip(*(c.to_pylist() for c in (part.column(0), texts, *more)), strict=True):
             names, starts = entries_of(text or b"", *values)
             if len(names):
                 held.append((doc, names, starts))
@@ -150,6 +152,21 @@ def entries_in(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(starts)
 
 
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray | None, np.ndarray, np.ndarray]]:
+    """Names, documents and starts of one packed row after another, so that a group is never held packed."""
+    for batch in batches:
+        for names, docs, starts in zip(*(batch.column(c) for c in ("names", "docs", "starts")), strict=True):
+            yield np.frombuffer(names.as_py(), np.uint64) if names.is_valid else None, *unpack(docs.as_py(), starts.as_py())
+
+
+def flattened(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and starts of unpacked rows; the list is emptied."""
+    none = np.empty(0, dtype=np.int64)
+    docs, starts = np.concatenate([none, *(r[1] for r in rows)]), np.concatenate([none, *(r[2] for r in rows)])
+    rows.clear()
+    return docs, starts
+
+
 def merged_runs(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
     """One row per document with the union of its intervals; touching intervals become one."""
     order = np.lexsort((begins, docs))
@@ -182,21 +199,22 @@ def repeated_runs(docs: DataFrame, entries_of: EntriesOf, width: int, groups: in
             yield packed_rows(group_of(names[~later], groups), keys[~later], starts[~later], names[~later])
             yield packed_rows(doc_group(keys[known], groups), keys[known], starts[known])
 
-    def compare(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        known = entries_in([r for r in rows if r["names"] is None])
-        rows = [r for r in rows if r["names"] is not None]
-        keys, starts = entries_in(rows)
-        names = np.frombuffer(b"".join(r["names"] for r in rows), dtype=np.uint64)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, open_ = [], []
+        for row in unpacked(batches):
+            (known if row[0] is None else open_).append(row)
+        names = np.concatenate([np.empty(0, np.uint64), *(r[0] for r in open_)])
+        keys, starts = flattened(open_)
         found = later_places(names, keys, starts)[everywhere]
-        keys, starts = np.concatenate([known[0], keys[found]]), np.concatenate([known[1], starts[found]])
+        del names
+        keys, starts = flattened([*known, (None, keys[found], starts[found])])
         order = np.lexsort((starts, keys))
         keys, starts = keys[order], starts[order]
-        return pa.Table.from_batches([packed_rows(doc_group(keys, groups), keys, starts)])
+        yield packed_rows(doc_group(keys, groups), keys, starts)
 
-    def merge(table: pa.Table) -> pa.Table:
-        keys, starts = entries_in(table.to_pylist())
-        return merged_runs(keys, starts, starts + width)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, starts = flattened(list(unpacked(batches)))
+        yield from merged_runs(keys, starts, starts + width).to_batches()
 
     packed = docs.mapInArrow(scatter, PACKED)
     found = packed.groupBy("part").applyInArrow(compare, PACKED)

@@ -3,13 +3,19 @@
 Words are the runs of bytes other than space and ``\\t \\n \\v \\f \\r``.  Names are
 polynomial hashes modulo 2**64 with random byte weights, so equal strings have equal
 names on every machine.  Two different strings share a name with a chance of about one
-in 2**64; among n strings about n*n / 2**65 false pairs are to be expected.
+in 2**64; among n strings about n*n / 2**65 false pairs are to be expected.  As this fails for
+some pairs of strings of a thousand items, words of over ``LONG_WORD`` bytes are named by BLAKE2.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
+#: Bytes of the longest word with a polynomial name.
+LONG_WORD = 64
+
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C13 & ~7 | 3  # 3 modulo 8: differences of its powers keep nearly all bits
 
@@ -51,7 +57,13 @@ def word_names(data: bytes) -> np.ndarray:
     starts = np.concatenate([[0], np.flatnonzero(np.diff(place) > 1) + 1])
     lengths = np.diff(np.append(starts, len(codes)))
     within = np.arange(len(codes)) - np.repeat(starts, lengths)
-    return mix(np.add.reduceat(BYTE_NAMES[codes] * powers(int(lengths.max()))[within], starts))
+    long = np.flatnonzero(lengths > LONG_WORD)
+    within[within >= LONG_WORD] = 0  # long words get another name below
+    names = mix(np.add.reduceat(BYTE_NAMES[codes] * powers(min(int(lengths.max()), LONG_WORD))[within], starts))
+    for i in long.tolist():
+        word = codes[starts[i] : starts[i] + lengths[i]]
+        names[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest())
+    return names
 
 
 def window_names(names: np.ndarray, size: int) -> np.ndarray:

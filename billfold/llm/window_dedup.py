@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from billfold.llm.occurrences import groups_for, id_key, repeated_runs
-from billfold.llm.storage import stored
 from billfold.llm.texts import SOLID, window_names, word_names
 
 #: Consecutive words that make a repeated passage.
@@ -41,9 +40,12 @@ def repeated_word_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _with_runs(docs: DataFrame, window: int) -> DataFrame:
-    """All columns as ``row``, next to the word intervals to remove."""
+    """All columns as ``row``, next to the word intervals to remove.
+
+    Texts are shuffled to their intervals whatever the size of either, so that a run's needs grow evenly with the corpus.
+    """
     rows = docs.select(id_key().alias("doc_key"), F.struct("*").alias("row"))
-    return rows.join(stored(repeated_word_runs(docs, window)), "doc_key", "left")
+    return rows.join(repeated_word_runs(docs, window).hint("merge"), "doc_key", "left")
 
 
 def _removed(n: int, begins: list[int] | None, ends: list[int] | None) -> np.ndarray:
