@@ -67,6 +67,25 @@ def test_search_finds_nearly_all_neighbours(vectors, monkeypatch):
     assert curve_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_ranks_and_scores_equal_all_pairs(spark, monkeypatch):
+    """With one range a curve sees all vectors; many equal vectors, ties and small blocks change nothing."""
+    monkeypatch.setattr(curve_search, "BLOCK_QUERIES", 10)
+    rnd = np.random.default_rng(8)
+    points = rnd.integers(-2, 3, size=(200, 6)).astype(float)
+    points[50:120] = points[3]
+    points[~points.any(axis=1)] = 1.0
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame([*rows, *rows[:20], (7, [99.0] * 6), (None, [1.0] * 6)], "vec_id bigint, embedding array<double>").repartition(5)
+    found = {}
+    for r in curve_search.nearest_vectors(table, F.col("vec_id") % 3 == 0, k=4).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    scores = points @ points.T
+    assert found.keys() == set(range(0, 200, 3))
+    for q, got in found.items():
+        near = sorted((-scores[q, i], i) for i in range(200) if i != q)[:4]
+        assert sorted(got) == [(rank, i, -s) for rank, (s, i) in enumerate(near, 1)]
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = curve_search.hilbert_keys(cells, 3)
