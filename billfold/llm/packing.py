@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,25 @@ def length_bounds(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, b
     least[0] = 0
     cuts = []
     for _ in range(min(buckets, len(lengths))):
-        # Padding if the last bucket holds candidates i to j - 1.
-        pads = [least[:j] + lengths[j - 1] * (n[j] - n[:j]) - (tokens[j] - tokens[:j]) for j in range(1, len(n))]
-        cuts.append([0, *(int(p.argmin()) for p in pads)])
-        least = np.array([0, *(p.min() for p in pads)])
+        # A longer last candidate never moves the best cut down: each half of the candidates needs but its part of the cuts.
+        new, cut = np.zeros(len(n)), np.zeros(len(n), dtype=np.int64)
+        open_ = [(1, len(lengths), 0, len(lengths))]
+        while open_:
+            low, high, first, last = open_.pop()
+            j = (low + high) // 2
+            part = slice(first, min(last, j - 1) + 1)
+            # Padding if the last bucket holds the candidates from each cut to j - 1.
+            pads = least[part] + lengths[j - 1] * (n[j] - n[part]) - (tokens[j] - tokens[part])
+            best = int(pads.argmin())
+            new[j], cut[j] = pads[best], first + best
+            open_ += [(low, j - 1, first, first + best)] * (low < j) + [(j + 1, high, first + best, last)] * (j < high)
+        cuts.append(cut)
+        least = new
     at, bounds = len(lengths), []
     for cut in reversed(cuts):
         if at:
             bounds.append(int(lengths[at - 1]))
-            at = cut[at]
+            at = int(cut[at])
     return bounds[::-1]
 
 
@@ -75,10 +86,8 @@ def pack(docs: DataFrame, tokens: str, budget: int = BUDGET, buckets: int = BUCK
     A batch's rows are padded to ``bucket_tokens``.  The columns of ``docs`` must not have these names.
     """
     n = F.col(tokens)
-    # Lengths that agree in their first eight bits share a candidate: a few thousand at most.
-    step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest(n, F.lit(1)))) - 7, F.lit(0)))
-    bins = docs.groupBy(F.floor(n / step).alias("a"), step.alias("b")).agg(F.max(n).alias("n"), F.count("*").alias("c"), F.sum(n).alias("t"))
-    rows = sorted((max(r["n"], 1), r["c"], r["t"]) for r in bins.collect())
+    # One row for each length that occurs: their number depends on the longest text, not on the corpus.
+    rows = sorted((max(r["n"], 1), r["c"], r["n"] * r["c"]) for r in docs.groupBy(n.alias("n")).agg(F.count("*").alias("c")).collect())
     lengths, counts, totals = np.array(rows, dtype=np.int64).reshape(-1, 3).T
     bounds = length_bounds(lengths, counts, totals, buckets)
     bucket, shards = F.lit(None).cast("bigint"), F.lit(1).cast("bigint")
@@ -94,10 +103,10 @@ def pack(docs: DataFrame, tokens: str, budget: int = BUDGET, buckets: int = BUCK
     return dealt.withColumn("row", row).select(*(c for c in docs.columns if c != "place"), "bucket_tokens", batch.alias("batch_id"), (F.col("row") % size).alias("batch_row"))
 
 
-def pack_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Per document its id, tokens, and place in a batch."""
+def pack_documents(docs: DataFrame, folder: str | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Per document its id, the columns to ``keep``, its tokens, and place in a batch."""
     ensure_checkpoint_dir(docs.sparkSession)
-    counted = docs.select("doc_id", token_count(folder or tokenizer_folder()).alias("n_tokens"), F.monotonically_increasing_id().alias("place"))
+    counted = docs.select("doc_id", *keep, token_count(folder or tokenizer_folder()).alias("n_tokens"), F.monotonically_increasing_id().alias("place"))
     return pack(counted.checkpoint(), "n_tokens")
 
 

@@ -1,7 +1,7 @@
 """Prepare a corpus for training: filter, deduplicate, redact, and pack documents.
 
 Each stage is a function of (spark, docs, root) that works on what the stage before it kept.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``; the last gives each text its place in a batch.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, keep=["text"])
 
 
 STAGES = [
