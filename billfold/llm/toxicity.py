@@ -37,6 +37,8 @@ SLOPE = 6.0
 POWER, ROOM = 4, 0.3
 #: Hashed letter triples, longest span of a triple, and discount for each letter of a gap.
 TRIPLES, SPAN, DECAY = 1 << 15, 5, 0.6
+#: Words whose products are held at once in training.
+ROWS = 1_000
 #: A word longer than this is compared by its parts of this length.
 PART = 40
 
@@ -96,10 +98,14 @@ def _machine(x: np.ndarray, y: np.ndarray, each: np.ndarray, steps: int = 25, lo
     """Weights of a linear machine through the origin with squared hinge loss, by Newton's method."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        short = y * (x @ w) < 1
-        close = x[short].astype(np.float64)
-        own = close * (loss * each[short])[:, None]
-        new = np.linalg.solve(np.eye(len(w)) + own.T @ close, own.T @ y[short])
+        short = np.flatnonzero(y * (x @ w) < 1)
+        inner, outer = np.eye(len(w)), np.zeros(len(w))
+        for part in np.split(short, range(ROWS, len(short), ROWS)):
+            close = x[part].astype(np.float64)
+            own = close * (loss * each[part])[:, None]
+            inner += own.T @ close
+            outer += own.T @ y[part]
+        new = np.linalg.solve(inner, outer)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -188,7 +194,7 @@ class Scorer:
         right = np.cumsum(~toxic[order]) / (~toxic).sum() - np.cumsum(toxic[order]) / toxic.sum()
         cut = min(int(right.argmax()), len(order) - 2)
         middle = margin[order[cut : cut + 2]].mean()
-        self.shift = -SLOPE * middle
+        self.shift, self.table = -SLOPE * middle, None
         return self
 
     @staticmethod
@@ -199,8 +205,8 @@ class Scorer:
         root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
         x = word_scores([*toxic, *harmless], table, 50) @ root.astype(np.float32)
         each = np.repeat([0.5 / max(1, len(toxic)), 5 / max(1, len(harmless))], [len(toxic), len(harmless)])
-        return table @ (root @ _machine(x, np.repeat([1.0, -1.0], [len(toxic), len(harmless)]), each))
-
+        folded = root @ _machine(x, np.repeat([1.0, -1.0], [len(toxic), len(harmless)]), each)
+        return np.concatenate([part @ folded for part in np.split(table, 32)])
 
     @staticmethod
     def _fit_close(toxic: list[str], harmless: list[str], landmarks: list[str]) -> np.ndarray:
