@@ -97,7 +97,9 @@ def blocks(batches: Iterable[pa.RecordBatch], entries_of: EntriesOf) -> Iterator
 def later_places(names: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries whose name also stands at an earlier place, and entries whose name has such others."""
     order = np.argsort(names)
-    same = names[order[1:]] == names[order[:-1]]
+    ordered = names[order]
+    same = ordered[1:] == ordered[:-1]
+    del ordered
     shared = np.zeros(len(names), dtype=bool)
     shared[1:] = same
     shared[:-1] |= same

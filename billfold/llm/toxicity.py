@@ -69,7 +69,7 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, triple, weight / norm[word]
 
 
-def word_scores(words: list[str], weights: np.ndarray, words_at_once: int = 20_000) -> np.ndarray:
+def word_scores(words: list[str], weights: np.ndarray, words_at_once: int = 2_000) -> np.ndarray:
     """Sums of the words' triple weights; one column per column of ``weights``."""
     found = [np.empty((0, *weights.shape[1:]), dtype=weights.dtype)]
     for a in range(0, len(words), words_at_once):

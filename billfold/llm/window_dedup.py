@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from billfold.llm.occurrences import groups_for, id_key, repeated_runs
+from billfold.llm.occurrences import FEW_ROWS, groups_for, id_key, repeated_runs
 from billfold.llm.texts import SOLID, window_names, word_names
 
 #: Consecutive words that make a repeated passage.
 WINDOW = 20
+#: Times the usual number of groups of names: windows of words are many, and a task holds one group.
+GROUPS = 2
 DIGEST = StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept_sha256", StringType())
 
 
@@ -36,7 +38,7 @@ def repeated_word_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         names = window_names(word_names(data), window)
         return names, np.arange(len(names))
 
-    return repeated_runs(docs.select(id_key(), "text"), entries, window, groups_for(docs))
+    return repeated_runs(docs.select(id_key(), "text"), entries, window, GROUPS * groups_for(docs))
 
 
 def _with_runs(docs: DataFrame, window: int) -> DataFrame:
@@ -69,8 +71,12 @@ def without_words(data: bytes, begins: list[int], ends: list[int]) -> bytes:
 
 @F.arrow_udf(StringType())
 def _cut(text: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
-    rows = zip(text.cast(pa.binary()).to_pylist(), begins.to_pylist(), ends.to_pylist(), strict=True)
-    return pa.array([t if t is None or a is None else without_words(t, a, b) for t, a, b in rows], pa.binary()).cast(pa.string())
+    def cut(t: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        rows = zip(t.cast(pa.binary()).to_pylist(), a.to_pylist(), b.to_pylist(), strict=True)
+        return pa.array([t if t is None or a is None else without_words(t, a, b) for t, a, b in rows], pa.binary()).cast(pa.string())
+
+    parts = [[x.slice(at, FEW_ROWS) for x in (text, begins, ends)] for at in range(0, max(1, len(text)), FEW_ROWS)]
+    return pa.concat_arrays([cut(*p) for p in parts])
 
 
 @F.arrow_udf(DIGEST)
