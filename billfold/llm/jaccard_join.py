@@ -3,17 +3,17 @@
 A document's set holds the names of its distinct word shingles.  Two documents link when
 ``100 * |A & B| >= threshold * |A | B|``.  No link is lost, and no pair is listed twice:
 
-1. Of a set that links, at least ``threshold`` percent of the shingles stand in other sets
-   too.  Most documents share far less with the whole corpus and need no comparison.
-2. Sets that can link differ in few shingles.  Split into more parts than that, they have a
-   part in common, so documents that share a part's name form candidate groups.
-3. A group's documents are sorted so that similar ones stand together, in runs of
+1. Sets that can link differ in few shingles.  Split into more parts than that, they have
+   parts in common, so documents that share the name of a large part form candidate groups.
+   Only their texts are compared.
+2. A group's documents are sorted so that similar ones stand together, in runs of
    ``RUN``.  A matrix tells which shingles each run contains.  A document's shingles select
    rows of it; their sum bounds the overlap with any member of a run, and only runs that can
    reach the threshold are opened and compared exactly.
-4. Common passages may chain unlike documents into groups beyond ``BLOCK_BYTES``.  There, the
-   first step is repeated within the group, and the rest is grouped anew while that helps.
-5. Groups that stay so large are spread over blocks.  A few of their documents visit every
+3. Common passages may chain unlike documents into groups beyond ``BLOCK_BYTES``.  Of a set
+   that links, at least ``threshold`` percent of the shingles stand in other sets of its group
+   too.  Documents that share less leave the group, and the rest is grouped anew while that helps.
+4. Groups that stay so large are spread over blocks.  A few of their documents visit every
    block and tie it to the rest.  Those left outside the main set are then split into blocks
    too, and each of these is compared with every block: a task holds two blocks at most.
 
@@ -43,7 +43,9 @@ BLOCK_BYTES = 4 << 20
 #: Documents of a large group that visit all of its blocks.
 VISITORS = 64
 #: Sizes of sets grow by this factor from one band to the next.
-BAND = 1.5
+BAND = 1.2
+#: Bits that tell most documents apart from some chosen ones, and bits in a row of them: 1 MB in all.
+MARKS, MARKS_IN_ROW = 1 << 23, 1 << 15
 
 
 def shingles(data: bytes, size: int) -> np.ndarray:
@@ -61,9 +63,12 @@ def part_names(names: np.ndarray, threshold: int) -> np.ndarray:
     """Names of the set's parts; sets that can link have at least one in common.
 
     Linked sets of at most s shingles differ in at most ``2 s (100 - t) / (100 + t)`` of
-    them.  A band of sizes is split into more parts, and a set enters each band that the
-    larger set of a pair may have.  The few sets with so many empty parts that a pair might
-    have only those in common also give the shingles of which linked sets share one.
+    them.  A band of sizes is split into half as many parts again, so linked sets have a third
+    of them in common, and a set enters each band that the larger set of a pair may have.
+    Under any order of the parts, the last one in common is not among the first third of either
+    set.  So the smallest parts, which unlike texts share by chance, need no name.  The few sets
+    with so many empty parts that a pair might have only those in common also give the shingles
+    of which linked sets share one.
     """
     n = len(names)
     if not n:
@@ -72,12 +77,15 @@ def part_names(names: np.ndarray, threshold: int) -> np.ndarray:
     first, last = (int(np.ceil(np.log(x) / np.log(BAND) - 1e-9)) for x in (n, max(n, n * 100 // threshold)))
     for band in range(first, last + 1):
         differ = int(2 * BAND**band * (100 - threshold) / (100 + threshold) + 1e-6)
-        parts = differ + 3 + differ // 12
+        common = 3 + differ // 2
+        parts = differ + common
         part = (names >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        empty = parts - len(starts)
         salt = mix(part[starts] * np.uint64(1 << 12) + np.uint64(band + 1))
-        out.append(mix(np.add.reduceat(mix(names), starts) ^ salt))
-        if parts - len(starts) >= parts - differ:
+        by_size = np.argsort(np.diff(np.append(starts, n)), kind="stable")
+        out.append(mix(np.add.reduceat(mix(names), starts) ^ salt)[by_size[max(0, common - 1 - empty) :]])
+        if empty >= common:
             out.append(mix(names[: n - (n * threshold + 99) // 100 + 1] ^ np.uint64(band + 1)))
     return np.concatenate(out)
 
@@ -248,13 +256,31 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(nodes, edges)
 
 
-def _families(texts: DataFrame, parts: EntriesOf) -> DataFrame:
-    """The rows of ``texts`` that share a part's name with another, with their group and its number of blocks."""
-    alike = stored(sharing(texts.select("doc_key", "text"), parts, groups_for(texts)))
-    found = _components(alike).select(F.col("k").alias("doc_key"), F.col("component").alias("family"))
+def maybe_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``maybe``: false only where ``keys`` lacks the ``doc_key``.
+
+    The answer comes from a small bitmap, so the texts of all other documents need no shuffle.
+    """
+    place = F.pmod(F.xxhash64("doc_key"), F.lit(MARKS))
+    row, bit = F.floor(place / MARKS_IN_ROW), place % MARKS_IN_ROW
+    marks = keys.groupBy(row.alias("marks_row")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("marks_row", row).join(F.broadcast(marks), "marks_row", "left")
+    return found.withColumn("maybe", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop("marks_row", "marks")
+
+
+def _families(texts: DataFrame, sizes: DataFrame, parts: EntriesOf) -> DataFrame:
+    """The rows of ``texts`` to compare, with the size ``n`` of their set, their group and its number of blocks.
+
+    A group has several of the documents in ``sizes`` that share the names of parts.
+    """
+    alike = stored(sharing(texts.select("doc_key", "text"), parts, groups_for(texts)).distinct())
+    found = stored(_components(alike).select(F.col("k").alias("doc_key"), F.col("component").alias("family")).join(sizes, "doc_key"))
     # A shingle takes about as many bytes as the text that it adds.
-    weight = found.join(texts.select("doc_key", "n"), "doc_key").groupBy("family").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"))
-    return stored(texts.select("doc_key", "text", "n").join(stored(found.join(weight, "family")), "doc_key"))
+    weight = found.groupBy("family").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).alias("n_blocks"), F.count(F.lit(1)).alias("n_docs"))
+    found = stored(found.join(weight.where("n_docs > 1").drop("n_docs"), "family"))
+    chosen = maybe_among(texts.select("doc_key", "text"), found).where("maybe")
+    return stored(chosen.join(found, "doc_key").select("doc_key", "text", "n", "family", "n_blocks"))
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
@@ -267,17 +293,17 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
         names = part_names(shingles(data, size), threshold)
         return names, np.zeros(len(names), dtype=np.int64)
 
-    def able(rows: DataFrame, scope: Column) -> DataFrame:
-        """Those of ``rows`` that can link, without copies, and the sizes ``n`` of their sets."""
-        shared = shared_shingles(rows.select("text", scope.alias("scope")), size, groups_for(rows))
+    def able(rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that can link within their group."""
+        shared = shared_shingles(rows.select("text", F.col("family").alias("scope")), size, groups_for(rows))
         found = firsts.join(shared, "set_name").where(100 * F.col("shared") >= threshold * F.col("n"))
-        found = stored(found.groupBy(F.col("first").alias("doc_key")).agg(F.max("n").alias("n")))
-        return stored(rows.select("doc_key", "text").join(found, "doc_key"))
+        return stored(rows.join(found.select(F.col("first").alias("doc_key")).distinct(), "doc_key", "left_semi"))
 
-    members = _families(able(texts, F.lit(0).cast("bigint")), parts)
+    sizes = firsts.groupBy(F.col("first").alias("doc_key")).agg(F.max("n").alias("n"))
+    members = _families(texts, sizes, parts)
     large, before = members.where("n_blocks > 1"), None
     while (n := large.count()) and n != before:
-        members = stored(members.where("n_blocks = 1").unionByName(_families(able(large, F.col("family")), parts)))
+        members = stored(members.where("n_blocks = 1").unionByName(_families(able(large), sizes, parts)))
         large, before = members.where("n_blocks > 1"), n
     n_units = max(1, (members.agg(F.sum("n")).first()[0] or 0) * 8 // BLOCK_BYTES)
 
