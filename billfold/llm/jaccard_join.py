@@ -353,7 +353,9 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, threshold: int = 80)
     gone = found.groupBy("doc_key").agg(F.min("component").alias("component")).where("component != doc_key")
     gone = stored(gone.select("doc_key"))
     rows = docs.select(id_key().alias("doc_key"), F.struct("*").alias("row"))
-    return rows.join(gone, "doc_key", "left_anti").select("row.*")
+    rows = maybe_among(rows, gone)
+    kept = rows.where("maybe").join(gone, "doc_key", "left_anti")
+    return rows.where(~F.col("maybe")).select("row.*").unionByName(kept.select("row.*"))
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
