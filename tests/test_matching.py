@@ -27,3 +27,10 @@ def test_candidates_have_different_emails_and_linear_size(spark, sf01):
     out = queries.account_match_model(spark, sf01)
     assert out.columns == ["id_a", "id_b", "email_a", "email_b", "score", "same_customer"]
     assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_negative_pairs_need_no_lookup_of_the_other_account(spark, sf001):
+    negatives = matching.labeled_pairs(queries.clean_accounts(spark, sf001)).where("label = 0")
+    plan = negatives._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+    assert negatives.where("a_NIC is null or b_NIC is null or a_NIC = b_NIC").isEmpty() and not negatives.isEmpty()
