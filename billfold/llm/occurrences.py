@@ -260,12 +260,22 @@ def sharing(docs: DataFrame, entries_of: EntriesOf, groups: int) -> DataFrame:
             yield packed_rows(group_of(names[first], groups), keys[first], np.zeros(len(first), np.int64), names[first])
             yield packed_rows(doc_group(v, groups), u, v)
 
-    def compare(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        known = entries_in([r for r in rows if r["names"] is None])
-        rows = [r for r in rows if r["names"] is not None]
-        _, u, v = links(np.frombuffer(b"".join(r["names"] for r in rows), dtype=np.uint64), entries_in(rows)[0])
-        u, v = stars(np.concatenate([u, known[0]]), np.concatenate([v, known[1]]))
-        return pa.table({"u": u[u != v], "v": v[u != v]})
-
-    return docs.mapInArrow(scatter, PACKED).groupBy("part").applyInArrow(compare, "u bigint, v bigint")
+    # Links take far less room than the texts behind them, so few groups of documents hold them.
+    places = ceil(groups / 8)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, open_ = [], []
+        for row in unpacked(batches):
+            (known if row[0] is None else open_).append(row)
+        names = np.concatenate([np.empty(0, np.uint64), *(r[0] for r in open_)])
+        _, u, v = links(names, flattened(open_)[0])
+        u, v = stars(*flattened([*known, (None, u, v)]))
+        yield packed_rows(doc_group(u, places), u, v)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A document meets others in many groups of names; its links leave as one row."""
+        u, v = stars(*flattened(list(unpacked(batches))))
+        yield pa.record_batch({"u": u[u != v], "v": v[u != v]})
+
+    found = docs.mapInArrow(scatter, PACKED).groupBy("part").applyInArrow(compare, PACKED)
+    return found.groupBy("part").applyInArrow(merge, "u bigint, v bigint")
