@@ -66,6 +66,16 @@ def test_single_file_sink_even_when_empty(spark):
     assert open(files[0]).read().startswith("ID,A,B")
 
 
+def test_many_tasks_write_one_file_and_none_reads_all_rows(spark, monkeypatch):
+    monkeypatch.setattr("billfold.sources.csv.PIECE_BYTES", 1000)
+    monkeypatch.setattr("pyspark.sql.DataFrame.repartition", None)
+    root = _fresh()
+    rows = spark.range(0, 3000, 1, 6).selectExpr("cast(id AS string) AS ID", "concat('a,\"', id) AS A")
+    write_csv(rows, f"{root}/one", COMMA_QUOTE, single_file=True)
+    assert len(glob.glob(f"{root}/one/*.csv")) == 1 and not glob.glob(f"{root}/one/_parts")
+    assert [tuple(r) for r in read_csv(spark, f"{root}/one", COMMA_QUOTE).collect()] == [(str(i), f'a,"{i}') for i in range(3000)]
+
+
 def test_versioned_write_never_replaces(spark):
     root = _fresh()
     path, written = write_versioned(spark, root, "refunds", "42", lambda p: write_csv(_df(spark), p))
