@@ -1,12 +1,13 @@
 """Find secrets in texts with fixed patterns and a linear-chain conditional random field.
 
 The patterns find key assignments, access keys and long hexadecimal strings.  The random
-field tags words as beginning, inside or outside a secret, from their shape, their
-neighbours and the file around them, and so also finds secrets that no pattern names.  It
-is trained on the given corpus, with the pattern's spans as labels.
+field tags every word of a text as beginning, inside or outside a secret, from its shape, its
+neighbours and the whole text around it, and so also finds secrets that no pattern names.  It
+is trained on windows of the given corpus.  The patterns' matches are its labels, and some
+windows get a random string in place of a word, so that it learns secrets without a keyword.
 
-A word that is short or has no digit can't belong to a secret, so its tag is fixed.  Fixed tags cut
-the chain into short pieces, which Viterbi decodes exactly; the rest of a text costs nothing.
+Most words are outside by so much that no neighbour can change it.  They cut the chain into short
+pieces, which Viterbi decodes exactly: the tags are the likeliest ones of the whole text.
 
 Positions count code points, ends are exclusive.  A NULL text counts as empty and has no spans.
 """
@@ -14,9 +15,13 @@ Positions count code points, ends are exclusive.  A NULL text counts as empty an
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,81 +36,130 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-WORD = re.compile(r"[A-Za-z0-9+/_-]{12,}")
-DIGIT = re.compile(r"[0-9]")
-LINKED = re.compile(r"[^A-Za-z0-9]*\Z")
+#: A word ends at blanks, quotes, brackets and the signs between a name and its value; ideographs stand apart.
+_END = r"""\s"'`,;:=()<>\[\]{}|\u2e80-\uffff"""
+WORD = re.compile(rf"([\u2e80-\uffff]+|[^{_END}.!?]+(?:[.!?]++[^{_END}.!?]+)*+)")
 
-#: Pieces of chains to train on, and their longest part that counts there.
-SAMPLE, LONGEST = 20_000, 8
+#: Kinds of characters: digits, small and capital letters, letters beyond ASCII as "e", and all others.
+KINDS = {i: "0" if chr(i).isdigit() else "a" if chr(i).islower() else "A" if chr(i).isupper() else "-" for i in range(128)}
+FOREIGN, NOT_HEX, CONSONANTS = re.compile(r"[^\x00-\x7f]"), re.compile(r"[^0-9a-f]"), re.compile(r"[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{5}")
+
+#: Windows to train on, and their words.
+SAMPLE, WINDOW = 10_000, 8
 #: Feature weights, features of a word, and tags: outside, begin, inside.
-WEIGHTS, FEATURES, TAGS = 1 << 13, 12, 3
+WEIGHTS, FEATURES, TAGS = 1 << 13, 14, 3
+#: Words and separators whose scores a task keeps.
+KNOWN = 1 << 18
 
 Span = tuple[str, int, int]
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Matches of the fixed patterns as (kind, start, end), in order of start, then kind."""
+def _matches(text: str) -> list[tuple[int, int, str, int, int]]:
+    """Matches of the fixed patterns: start, rank of the kind, kind, end, and start of the secret itself."""
     out = []
     lower = text.lower()
     for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
         if kind == "assign" and not any(k in lower for k in KEYWORDS):
             continue
-        out += [(m.start(), rank, kind, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    return [(kind, a, b) for a, _, kind, b in sorted(out)]
-
-
-def chains(text: str) -> list[list[tuple[int, int]]]:
-    """Words that may belong to a secret, in runs without another word between them."""
-    out: list[list[tuple[int, int]]] = []
-    end = -1
-    for m in WORD.finditer(text):
-        if DIGIT.search(text, m.start(), m.end()):
-            if out and m.start() - end < 8 and LINKED.match(text[end : m.start()]):
-                out[-1].append(m.span())
-            else:
-                out.append([m.span()])
-            end = m.end()
-    return out
+        out += [(m.start(), rank, kind, m.end(), m.start(group)) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
+    return sorted(out)
 
 
-def features(text: str, a: int, b: int, crowd: int) -> list[int]:
-    """Hashed features of the word ``text[a:b]`` in a file with ``crowd`` such words."""
-    word = text[a:b]
-    kinds = re.sub(r"[^A-Za-z0-9]", "-", re.sub(r"[A-Z]", "A", re.sub(r"[a-z]", "a", re.sub(r"[0-9]", "0", word))))
+def pattern_spans(text: str) -> list[Span]:
+    """Matches of the fixed patterns as (kind, start, end), in order of start, then kind."""
+    return [(kind, a, b) for a, _, kind, b, _ in _matches(text)]
+
+
+def _hashed(feature: str) -> int:
+    return zlib.crc32(feature.encode("utf-8", "replace")) % WEIGHTS
+
+
+@lru_cache(KNOWN)
+def _shape_features(kinds: str, is_hex: bool, is_hard: bool, different: int) -> tuple[int, ...]:
     shape = re.sub(r"(.)\1+", r"\1", kinds)
-    before = re.findall(r"\w+", text[max(0, a - 24) : a])[-1:]
-    after = re.findall(r"\w+", text[b : b + 24])[:1]
     found = [
         "bias",
-        f"length {min((b - a) // 4, 16)}",
-        f"kinds {''.join(sorted(set(kinds)))}",
+        f"length {min(len(kinds) // 4, 16)}",
+        f"kinds {''.join(sorted(set(kinds)))} {len(kinds) > 7}",
         f"changes {min(len(shape), 12)}",
-        f"hex {not re.search('[^0-9a-f]', word)} {(b - a) // 8}",
+        f"hex {is_hex} {min(len(kinds) // 8, 8)}",
         f"head {kinds[:4]}",
         f"digits {10 * kinds.count('0') // len(kinds)}",
-        f"left {text[a - 1 : a]}",
-        f"right {text[b : b + 1]}",
-        f"before {before[0].lower() if before else ''}",
-        f"after {after[0].lower() if after else ''}",
-        f"file {min(crowd.bit_length(), 6)} {'{' in text[:2000]}",
+        f"consonants {is_hard} {min(len(kinds) // 8, 4)}",
+        f"different {different} {min(len(kinds) // 8, 4)}",
     ]
-    return [zlib.crc32(f.encode()) % WEIGHTS for f in found]
+    return tuple(map(_hashed, found))
+
+
+def word_features(word: str) -> tuple[int, ...]:
+    """What a word looks like."""
+    kinds = word.translate(KINDS)
+    if not word.isascii():
+        kinds = FOREIGN.sub("e", kinds)
+    if len(word) < 8:
+        return _shape_features(kinds, False, False, 10)
+    return _shape_features(kinds, not NOT_HEX.search(word), bool(CONSONANTS.search(word)), 10 * len(set(word)) // len(word))
+
+
+def side_features(piece: str) -> tuple[int, int]:
+    """Features that a word or separator gives to the word after it and to the one before it."""
+    name = zlib.crc32(piece.strip().lower()[-24:].encode("utf-8", "replace"))
+    return name % WEIGHTS, (name >> 16) % WEIGHTS
+
+
+def text_feature(text: str, words: int, odd: int) -> int:
+    """A feature of the whole text: its share of words with other signs than letters, and if it has braces."""
+    return _hashed(f"text {(16 * odd // max(1, words)).bit_length()} {'{' in text}")
+
+
+def _invented(rnd: random.Random) -> str:
+    """A random string like those that serve as passwords and keys."""
+    signs = rnd.choice([string.ascii_letters, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "&$#%*@+/_-"])
+    body = "".join(rnd.choices(signs, k=rnd.randint(20, 44) if signs == string.ascii_letters else rnd.randint(10, 40)))
+    return rnd.choice(["", "", "", "sk_", "key-"]) + body
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chain: its words' features, and their tags by the patterns."""
+    """Windows to learn from: their words' features, and their tags.
+
+    A text gives every window with a match of the patterns, one other, one other with a word that is not all
+    letters, and sometimes one with an invented secret.
+    """
     for batch in batches:
-        words, tags = [], []
+        found: list[tuple[bytes, bytes]] = []
         for text in batch.column(0).to_pylist():
-            found = chains(text or "")
-            spans = pattern_spans(text) if found else []
-            crowd = sum(map(len, found))
-            for chain in found:
-                chain = chain[:LONGEST]
-                inside = [next((s for s in spans if s[1] < b and a < s[2]), None) for a, b in chain]
-                words.append([f for a, b in chain for f in features(text, a, b, crowd)])
-                tags.append([0 if s is None else 2 if i and inside[i - 1] is not None else 1 for i, s in enumerate(inside)])
-        yield pa.record_batch([pa.array(words, pa.list_(pa.int64())), pa.array(tags, pa.list_(pa.int64()))], ["words", "tags"])
+            pieces = WORD.split(text or "")
+            words = pieces[1::2]
+            if not words:
+                continue
+            rnd = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
+            odd = [i for i, w in enumerate(words) if not w.isalpha()]
+            whole = text_feature(text, len(words), len(odd))
+            secret = np.zeros(len(words), dtype=bool)
+            matches = _matches(text)
+            ends = np.cumsum([len(p) for p in pieces]) if matches else None
+            for _, _, _, b, a in matches:
+                secret |= (ends[:-1:2] < b) & (a < ends[1::2])
+
+            def window(n: int, at: int | None = None) -> None:
+                """Window ``n``, with an invented secret in place of the word ``at``."""
+                some, tags, own = range(n * WINDOW, min(len(words), (n + 1) * WINDOW)), [], []
+                for i in some:
+                    new = i == at
+                    sides = [side_features(pieces[k])[k > 2 * i + 1] if 0 <= k < len(pieces) else 0 for k in (2 * i - 1, 2 * i, 2 * i + 2, 2 * i + 3)]
+                    own += [*word_features(_invented(rnd) if new else words[i]), *sides, whole]
+                    tags.append(0 if not (new or secret[i]) else 2 if tags and tags[-1] else 1)
+                found.append((np.array(own, dtype=np.int16).tobytes(), bytes(tags)))
+
+            for n in np.unique(np.flatnonzero(secret) // WINDOW).tolist():
+                window(n)
+            plain = rnd.randrange(len(words))
+            for i in {plain // WINDOW, *(x // WINDOW for x in rnd.sample(odd, min(1, len(odd))))}:
+                if not secret[i * WINDOW : (i + 1) * WINDOW].any():
+                    window(i)
+            if rnd.random() < 0.25:
+                window(plain // WINDOW, plain)
+        yield pa.record_batch({"words": pa.array([w for w, _ in found], pa.binary()), "tags": pa.array([t for _, t in found], pa.binary())})
 
 
 class Field:
@@ -113,80 +167,141 @@ class Field:
 
     def __init__(self, emit: np.ndarray, move: np.ndarray):
         self.emit, self.move = emit, move
+        #: Rows of ``scores`` by word or separator: as the word itself, before and after another, and if it is odd.
+        self.place: dict[str, int] = {}
+        self.scores = np.zeros((0, 3 * TAGS + 1), dtype=np.float32)
 
     @classmethod
-    def fit(cls, words: list[list[int]], tags: list[list[int]], steps: int = 150, rate: float = 0.1) -> Field:
-        """Maximise the likelihood of the tags; chains start and end outside a secret."""
+    def fit(cls, words: list[np.ndarray], tags: list[np.ndarray], steps: int = 150, rate: float = 0.1) -> Field:
+        """Maximise the likelihood of the tags; chains start outside a secret."""
         self = cls(np.zeros((WEIGHTS, TAGS)), np.zeros((TAGS, TAGS)))
         n = len(words)
         if not n:
             self.emit[:, 0] = 1
             return self
-        x, y, real = np.zeros((n, LONGEST, FEATURES), dtype=np.int64), np.zeros((n, LONGEST), dtype=np.int64), np.zeros((n, LONGEST), dtype=bool)
+        x, y, real = np.zeros((n, WINDOW, FEATURES), dtype=np.int64), np.zeros((n, WINDOW), dtype=np.int64), np.zeros((n, WINDOW), dtype=bool)
         for i, (w, t) in enumerate(zip(words, tags, strict=True)):
             x[i, : len(t)], y[i, : len(t)], real[i, : len(t)] = np.reshape(w, (-1, FEATURES)), t, True
         longest = int(real.sum(axis=1).max())
         x, y, real = x[:, :longest], y[:, :longest], real[:, :longest]
         before = np.concatenate([np.zeros((n, 1), dtype=np.int64), y[:, :-1]], axis=1)
         sums = [np.zeros_like(self.emit), np.zeros_like(self.move)]
+        column = np.ascontiguousarray(x.reshape(-1, FEATURES).T)
+        target = np.eye(TAGS)[y] * real[..., None]
+        moved = np.zeros((TAGS, TAGS))
+        np.add.at(moved, (before[real], y[real]), 1)
         for _ in range(steps):
-            score = self.emit[x].sum(axis=2)
-            score[~real] = [0, -1e9, -1e9]
-            forward, back = np.zeros((n, longest + 1, TAGS)), np.zeros((n, longest + 1, TAGS))
-            forward[:, 0, 1:] = -1e9
+            score = sum(self.emit[c] for c in column).reshape(n, longest, TAGS)
+            own, move = np.exp(score - score.max(axis=2, keepdims=True)), np.exp(self.move)
+            # Probabilities up to a factor for each window, which the last step divides out.
+            forward, back = np.zeros((longest + 1, n, TAGS)), np.ones((longest + 1, n, TAGS))
+            forward[0, :, 1:], forward[0, :, 0] = 0, 1
             for t in range(longest):
-                forward[:, t + 1] = np.logaddexp.reduce(forward[:, t, :, None] + self.move, axis=1) + score[:, t]
+                step = forward[t] @ move * own[:, t]
+                forward[t + 1] = step / step.sum(axis=1, keepdims=True)
             for t in range(longest - 1, -1, -1):
-                back[:, t] = np.logaddexp.reduce(self.move + (score[:, t] + back[:, t + 1])[:, None, :], axis=2)
-            total = np.logaddexp.reduce(forward[:, -1], axis=1)[:, None]
-            wrong = np.zeros((n, longest, TAGS))
-            pairs = np.zeros((TAGS, TAGS))
+                step = np.where(real[:, t, None], (own[:, t] * back[t + 1]) @ move.T, 1)
+                back[t] = step / step.sum(axis=1, keepdims=True)
+            wrong, pairs = np.zeros((n, longest, TAGS)), -moved
             for t in range(longest):
-                wrong[:, t] = np.exp(forward[:, t + 1] + back[:, t + 1] - total)
-                pairs += np.exp(forward[:, t, :, None] + self.move + (score[:, t] + back[:, t + 1])[:, None, :] - total[:, :, None]).sum(axis=0)
-            np.subtract.at(wrong, (*np.indices(y.shape), y), 1)
-            np.subtract.at(pairs, (before, y), 1)
-            wrong[~real] = 0
-            slope = np.stack([np.bincount(x.ravel(), np.repeat(wrong[..., k], FEATURES), WEIGHTS) for k in range(TAGS)], axis=1)
+                after = own[:, t] * back[t + 1]
+                total = (forward[t] @ move * after).sum(axis=1, keepdims=True) / real[:, t, None].clip(1e-300)
+                wrong[:, t] = forward[t] @ move * after / total
+                pairs += (forward[t] / total).T @ after * move
+            wrong -= target
+            slope = np.stack([np.bincount(x.ravel(), np.repeat(wrong[..., k], FEATURES), WEIGHTS) for k in range(1, TAGS)], axis=1)
+            slope = np.column_stack([-slope.sum(axis=1), slope])
             for value, g, seen in zip((self.emit, self.move), (slope / n + 1e-5 * self.emit, pairs / n), sums, strict=True):
                 seen += g * g
                 value -= rate * g / np.sqrt(seen + 1e-10)
         return self
 
-    def tags(self, words: np.ndarray) -> list[int]:
-        """The likeliest tags of a chain, by Viterbi."""
+    def _known(self, pieces: list[str]) -> np.ndarray:
+        """Rows of ``scores`` for the words and separators of a text."""
+        if len(self.place) > KNOWN:
+            self.place = {}
+        new = [p for p in set(pieces) if p not in self.place]
+        if new:
+            at = len(self.place)
+            if at + len(new) > len(self.scores):
+                more = np.zeros((2 * (at + len(new)), self.scores.shape[1]), dtype=np.float32)
+                more[:at] = self.scores[:at]
+                self.scores = more
+            sides = np.fromiter(chain.from_iterable(map(side_features, new)), np.int64, 2 * len(new)).reshape(-1, 2)
+            shapes: dict[tuple[int, ...], int] = {}
+            shape = [shapes.setdefault(word_features(p or " "), len(shapes)) for p in new]
+            own = self.emit[np.array(list(shapes))].sum(axis=1)[shape]
+            scores = self.scores[at : at + len(new)]
+            scores[:, :TAGS], scores[:, TAGS : 2 * TAGS], scores[:, 2 * TAGS : 3 * TAGS] = own, self.emit[sides[:, 0]], self.emit[sides[:, 1]]
+            scores[:, -1] = [not p.isalpha() for p in new]
+            self.place.update(zip(new, range(at, at + len(new)), strict=True))
+        return np.fromiter(map(self.place.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+
+    def word_scores(self, text: str, pieces: list[str]) -> np.ndarray:
+        """The score of each tag for every word of a text, without its neighbours' tags."""
+        known = self._known(pieces)
+        rows = self.scores[known]
+        own, between = rows[1::2], rows[::2]
+        before, after = slice(TAGS, 2 * TAGS), slice(2 * TAGS, 3 * TAGS)
+        score = own[:, :TAGS] + between[:-1, before] + between[1:, after]
+        score[1:] += own[:-1, before]
+        score[:-1] += own[1:, after]
+        score[:1] += self.emit[0]
+        score[-1:] += self.emit[0]
+        return score + self.emit[text_feature(text, len(own), int(own[:, -1].sum()))]
+
+    def viterbi(self, scores: np.ndarray, last: bool = True) -> list[int]:
+        """The likeliest tags after a word outside; unless these are the ``last`` words, one outside follows too."""
         best, back = np.array([0.0, -1e9, -1e9]), []
-        for score in self.emit[words].sum(axis=1):
+        for score in scores:
             step = best[:, None] + self.move + score
             back.append(step.argmax(axis=0))
             best = step.max(axis=0)
-        out = [int(best.argmax())]
+        out = [int((best if last else best + self.move[:, 0]).argmax())]
         for b in back[:0:-1]:
             out.append(int(b[out[-1]]))
         return out[::-1]
 
+    def tags(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest tags of all words of a text."""
+        # The most that other tags than outside can gain by their neighbours.
+        through = self.move[:, 1:, None] + self.move[None, 1:, :] - self.move[:, :1, None] - self.move[None, :1, :]
+        gain = max(through.max(), (self.move[:, 1:] - self.move[:, :1]).max())
+        open_ = scores[:, 0] - scores[:, 1:].max(axis=1) <= gain + 1e-9
+        out = np.zeros(len(scores), dtype=np.int8)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], open_, [False]]).astype(np.int8)))
+        for a, b in edges.reshape(-1, 2).tolist():
+            out[a:b] = self.viterbi(scores[a:b], b == len(scores))
+        return out
+
 
 def train(docs: DataFrame) -> Field:
-    """Fit the random field on at most ``SAMPLE`` chains, chosen by a hash of their features."""
-    rows = docs.select("text").mapInArrow(_examples, "words array<bigint>, tags array<bigint>")
+    """Fit the random field on at most ``SAMPLE`` windows, chosen by a hash of their features."""
+    rows = docs.select("text").mapInArrow(_examples, "words binary, tags binary")
     rows = rows.orderBy(F.xxhash64("words"), "words", "tags").limit(SAMPLE).collect()
-    return Field.fit([r["words"] for r in rows], [r["tags"] for r in rows])
+    return Field.fit([np.frombuffer(r["words"], np.int16) for r in rows], [np.frombuffer(r["tags"], np.int8) for r in rows])
 
 
 def secret_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
-    """The patterns' spans, and those together with the random field's own, kind ``tagged``."""
+    """The patterns' spans, and those together with the random field's own, kind ``tagged``.
+
+    Tagged words that a pattern covers are left to it.
+    """
     base = pattern_spans(text)
-    found = chains(text)
-    crowd = sum(map(len, found))
+    pieces = WORD.split(text)
+    tags = field.tags(field.word_scores(text, pieces))
     more: list[Span] = []
-    for chain in found:
-        tags = field.tags(np.array([features(text, a, b, crowd) for a, b in chain]))
-        for (a, b), tag in zip(chain, tags, strict=True):
-            if tag == 2 and more and more[-1][2] >= chain[0][0]:
+    if tags.any():
+        ends, last = np.cumsum([len(p) for p in pieces]).tolist(), -2
+        for i in np.flatnonzero(tags).tolist():
+            a, b = ends[2 * i], ends[2 * i + 1]
+            if any(s[1] < b and a < s[2] for s in base):
+                continue
+            if tags[i] == 2 and last == i - 1:
                 more[-1] = ("tagged", more[-1][1], b)
-            elif tag:
+            else:
                 more.append(("tagged", a, b))
-    more = [m for m in more if not any(s[1] < m[2] and m[1] < s[2] for s in base)]
+            last = i
     return base, sorted([*base, *more], key=lambda s: (s[1], [*PATTERNS, "tagged"].index(s[0])))
 
 
