@@ -2,8 +2,11 @@
 
 A line item whose parent order, invoice or refund is missing cannot be billed.
 ``with_parent`` keeps lines whose parent key exists (a semi join, so a repeated
-parent never repeats a line); ``orphans`` lists the rest (an anti join).  Both use
-``salted_join`` because one bulk order or invoice can hold a large share of lines.
+parent never repeats a line); ``orphans`` lists the rest (an anti join).  One bulk order or
+invoice can hold a large share of lines, so lines are joined by ``salted_join``.
+
+Most lines have a parent.  ``with_parent`` therefore first finds the keys that have none, from
+the keys alone.  While these are few, every task gets them and the lines stay where they are.
 """
 
 from __future__ import annotations
@@ -11,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billfold.llm.storage import stored
 from billfold.operators.skew import salted_join
 
+#: Most keys without a parent that are sent to every task.
+FEW_KEYS = 2_000_000
+
 
 def _parent_keys(parent: DataFrame, parent_key: str, as_name: str) -> DataFrame:
     return parent.select(F.col(parent_key).alias(as_name)).where(F.col(as_name).isNotNull()).distinct()
@@ -21,6 +28,10 @@ def _parent_keys(parent: DataFrame, parent_key: str, as_name: str) -> DataFrame:
 def with_parent(lines: DataFrame, parent: DataFrame, line_fk: str, parent_key: str) -> DataFrame:
     """Lines whose ``line_fk`` equals (exact text) some parent's ``parent_key``."""
     keys = _parent_keys(parent, parent_key, line_fk)
+    named = lines.where(F.col(line_fk).isNotNull())
+    missing = stored(named.select(line_fk).distinct().join(keys, line_fk, "left_anti"))
+    if missing.count() <= FEW_KEYS:
+        return named.join(F.broadcast(missing), line_fk, "left_anti").select(*lines.columns)
     return salted_join(lines, keys, line_fk, "left_semi").select(*lines.columns)
 
 

@@ -130,6 +130,23 @@ def test_parent_checks(spark):
     assert [r[0] for r in orphans] == ["3", "3", "4"]
 
 
+def test_lines_stay_in_place_while_few_keys_lack_a_parent(spark, monkeypatch):
+    lines = spark.createDataFrame([("1", "100"), ("1", "100"), ("3", "777"), ("4", None)], "CLE string, P string")
+    orders = spark.createDataFrame([("100",), ("100",), (None,)], "K string")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = parents.with_parent(lines, orders, "P", "K")
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in kept.collect()] == [("1", "100")] * 2
+        monkeypatch.setattr(parents, "FEW_KEYS", 0)
+        many = parents.with_parent(lines, orders, "P", "K")
+        assert "hashpartitioning" in many._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in many.collect()] == [("1", "100")] * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
 def test_business_order_goes_before_the_id_rule(spark):
     # Made-up accounts of one email with creation dates; the oldest should win.
     rows = [("a@x", "9", "2015-01-01"), ("a@x", "10", "2012-05-01"), ("a@x", "11", None)]
