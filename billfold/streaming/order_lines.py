@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billfold.functions.keys import all_keys_pass
+from billfold.operators import parents
 from billfold.plans.tables import ORDER_LINES, PURCHASE_ORDERS
-from billfold.streaming.common import read_stream, start_file_sink
+from billfold.sources.versioned import versioned_path, versions, write_versioned
+from billfold.streaming.common import fold_batches, publish_batch, read_batches, read_stream, start_batch_sink
+
+_ORDER = "order_key"
 
 
 def parent_check_stream(
@@ -23,28 +27,47 @@ def parent_check_stream(
 ) -> StreamingQuery:
     """Append to ``target`` every cleaned line whose cleaned parent order has arrived.
 
-    Orders are deduplicated on their key (state: one entry per order), then joined
-    with the lines in a stream-stream inner join.  A line that arrives before its
-    order waits in the join state; when the order arrives the line is released, once
-    per occurrence of the line.  A repeated order matches nothing new because it was
-    deduplicated.  All state is in the checkpoint, so restarts resume the wait.
-    ``partitions`` sets the state partitions when the query first starts.
+    Each micro-batch joins the lines that have arrived or still wait with the keys of all orders so
+    far.  Lines with an order are released, once per occurrence, as the folder ``batch_id=N`` of
+    ``target``; the others wait for the next batch.  Released lines no longer wait, so a repeated
+    order releases nothing again.
+
+    Waiting lines and order keys are Parquet tables under ``target/_state``, which readers of
+    ``target`` skip.  They take disk, not memory, and restarts resume from them.  Earlier batches of
+    waiting lines are never read again; the job's owner may remove them.
+    ``partitions`` sets the shuffle partitions for reading the streams.
     """
     fk = ORDER_LINES.parent[0]
     lines = read_stream(spark, lines_source, ORDER_LINES.columns, files_per_batch).where(all_keys_pass(ORDER_LINES.keys))
     orders = (
         read_stream(spark, orders_source, PURCHASE_ORDERS.columns, files_per_batch)
         .where(all_keys_pass(PURCHASE_ORDERS.keys))
-        .select(F.col("CLECOMMANDE").alias("__parent"))
-        .dropDuplicates(["__parent"])
+        .select(F.col("CLECOMMANDE").alias(_ORDER))
     )
-    released = lines.join(orders, lines[fk] == orders["__parent"], "inner").select(*ORDER_LINES.columns)
-    return start_file_sink(released, target, checkpoint, available_now, partitions=partitions)
+    state = f"{target.rstrip('/')}/_state"
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(spark, f"{state}/lines", batch_id, batch.where(F.col(_ORDER).isNull()).select(*ORDER_LINES.columns))
+        publish_batch(spark, f"{state}/orders", batch_id, batch.where(F.col(_ORDER).isNotNull()).select(_ORDER).distinct())
+        known = read_batches(spark, f"{state}/orders")
+        open_lines = [versioned_path(f"{state}/lines", "batch", str(batch_id))]
+        open_lines += [versioned_path(f"{state}/waiting", "batch", str(n)) for n in versions(spark, f"{state}/waiting", "batch") if n == batch_id - 1]
+        arrived = spark.read.parquet(*open_lines).select(*ORDER_LINES.columns)
+        publish_batch(spark, f"{state}/waiting", batch_id, parents.without_parent(arrived, known, fk, _ORDER))
+        # Named like a partition, so that ``target`` reads as one table.
+        write_versioned(
+            spark, target, "batch", f"id={batch_id}",
+            lambda p: parents.with_parent(arrived, known, fk, _ORDER).write.mode("errorifexists").parquet(p), skip_existing=True,
+        )
+        fold_batches(spark, f"{state}/orders", lambda log: log.dropDuplicates([_ORDER]))
+
+    both = lines.unionByName(orders, allowMissingColumns=True)
+    return start_batch_sink(both, checkpoint, release, available_now=available_now, partitions=partitions)
 
 
 def waiting_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Cleaned lines received so far whose parent order has not arrived."""
     fk = ORDER_LINES.parent[0]
     cleaned_lines = lines.where(all_keys_pass(ORDER_LINES.keys))
-    parents = orders.where(all_keys_pass(PURCHASE_ORDERS.keys)).select(F.col("CLECOMMANDE").alias(fk)).distinct()
-    return cleaned_lines.join(parents, fk, "left_anti").select(*ORDER_LINES.columns)
+    keys = orders.where(all_keys_pass(PURCHASE_ORDERS.keys)).select(F.col("CLECOMMANDE").alias(fk)).distinct()
+    return cleaned_lines.join(keys, fk, "left_anti").select(*ORDER_LINES.columns)

@@ -70,6 +70,25 @@ def test_lines_wait_for_their_order(spark):
     assert [r["CLE"] for r in waiting.collect()] == ["3"]
 
 
+def test_waiting_lines_are_kept_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    lines = [_row(ORDER_LINE_COLUMNS, CLE=str(i), CLECOMMANDE=str(100 + i % 2)) for i in range(1, 7)]
+    _batch(spark, root, "lines", 0, ORDER_LINE_COLUMNS, lines)
+    _batch(spark, root, "orders", 0, ORDER_COLUMNS, [_row(ORDER_COLUMNS, NICPROPRIO="5", CLECOMMANDE="100")])
+
+    def run():
+        query = order_lines.parent_check_stream(spark, f"{root}/lines/*", f"{root}/orders/*", f"{root}/out", f"{root}/ck")
+        query.awaitTermination()
+        # No operator holds rows in the memory of its tasks between batches.
+        assert all(not p["stateOperators"] for p in query.recentProgress)
+        return sorted(r["CLE"] for r in spark.read.parquet(f"{root}/out").collect())
+
+    assert run() == ["2", "4", "6"]
+    _batch(spark, root, "orders", 1, ORDER_COLUMNS, [_row(ORDER_COLUMNS, NICPROPRIO="5", CLECOMMANDE="101")])
+    _batch(spark, root, "lines", 1, ORDER_LINE_COLUMNS, [_row(ORDER_LINE_COLUMNS, CLE="8", CLECOMMANDE="100")])
+    assert run() == ["1", "2", "3", "4", "5", "6", "8"]
+
+
 def _account(nic, email):
     return _row(ACCOUNT_COLUMNS, NIC=nic, EMAIL=email, NOM="n")
 
