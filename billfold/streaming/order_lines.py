@@ -34,7 +34,7 @@ def parent_check_stream(
 
     Waiting lines and order keys are Parquet tables under ``target/_state``, which readers of
     ``target`` skip.  They take disk, not memory, and restarts resume from them.  Earlier batches of
-    waiting lines are never read again; the job's owner may remove them.
+    arrived and waiting lines are never read again; the job's owner may remove them.
     ``partitions`` sets the shuffle partitions for reading the streams.
     """
     fk = ORDER_LINES.parent[0]
@@ -47,17 +47,21 @@ def parent_check_stream(
     state = f"{target.rstrip('/')}/_state"
 
     def release(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(spark, f"{state}/lines", batch_id, batch.where(F.col(_ORDER).isNull()).select(*ORDER_LINES.columns))
-        publish_batch(spark, f"{state}/orders", batch_id, batch.where(F.col(_ORDER).isNotNull()).select(_ORDER).distinct())
+        # Each use of ``batch`` reads the source again, so it is stored once and read from there.
+        publish_batch(spark, f"{state}/arrived", batch_id, batch)
+        new = versioned_path(f"{state}/arrived", "batch", str(batch_id))
+        new_orders = spark.read.schema(batch.schema).parquet(new).where(F.col(_ORDER).isNotNull())
+        publish_batch(spark, f"{state}/orders", batch_id, new_orders.select(_ORDER).distinct())
         known = read_batches(spark, f"{state}/orders")
-        open_lines = [versioned_path(f"{state}/lines", "batch", str(batch_id))]
-        open_lines += [versioned_path(f"{state}/waiting", "batch", str(n)) for n in versions(spark, f"{state}/waiting", "batch") if n == batch_id - 1]
-        arrived = spark.read.parquet(*open_lines).select(*ORDER_LINES.columns)
-        publish_batch(spark, f"{state}/waiting", batch_id, parents.without_parent(arrived, known, fk, _ORDER))
+        waiting = [versioned_path(f"{state}/waiting", "batch", str(n)) for n in versions(spark, f"{state}/waiting", "batch") if n == batch_id - 1]
+        rows = spark.read.schema(batch.schema).parquet(new, *waiting)
+        arrived = rows.where(F.col(_ORDER).isNull()).select(*ORDER_LINES.columns)
+        missing = parents.missing_keys(arrived, known, fk, _ORDER)
+        publish_batch(spark, f"{state}/waiting", batch_id, parents.without_parent(arrived, known, fk, _ORDER, missing))
         # Named like a partition, so that ``target`` reads as one table.
         write_versioned(
             spark, target, "batch", f"id={batch_id}",
-            lambda p: parents.with_parent(arrived, known, fk, _ORDER).write.mode("errorifexists").parquet(p), skip_existing=True,
+            lambda p: parents.with_parent(arrived, known, fk, _ORDER, missing).write.mode("errorifexists").parquet(p), skip_existing=True,
         )
         fold_batches(spark, f"{state}/orders", lambda log: log.dropDuplicates([_ORDER]))
 

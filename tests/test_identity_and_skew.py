@@ -2,6 +2,7 @@
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from billfold.operators import identity, parents, remap, skew
@@ -147,6 +148,21 @@ def test_lines_stay_in_place_while_few_keys_lack_a_parent(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
 
 
+@pytest.mark.parametrize("few", [parents.FEW_KEYS, 0])
+def test_lines_with_and_without_parent_share_the_missing_keys(spark, monkeypatch, few):
+    monkeypatch.setattr(parents, "FEW_KEYS", few)
+    lines = spark.createDataFrame([("1", "100"), ("1", "100"), ("3", "777"), ("3", "777"), ("4", None)], "CLE string, P string")
+    orders = spark.createDataFrame([("100",), ("100",), (None,)], "K string")
+    missing = parents.missing_keys(lines, orders, "P", "K")
+    assert [r["P"] for r in missing.keys.collect()] == ["777"] and missing.few == (few > 0)
+    for given in (None, missing):
+        kept = parents.with_parent(lines, orders, "P", "K", given)
+        rest = parents.without_parent(lines, orders, "P", "K", given)
+        assert kept.columns == rest.columns == lines.columns
+        assert [tuple(r) for r in kept.collect()] == [("1", "100")] * 2
+        assert sorted(map(str, (tuple(r) for r in rest.collect()))) == ["('3', '777')", "('3', '777')", "('4', None)"]
+
+
 def test_business_order_goes_before_the_id_rule(spark):
     # Made-up accounts of one email with creation dates; the oldest should win.
     rows = [("a@x", "9", "2015-01-01"), ("a@x", "10", "2012-05-01"), ("a@x", "11", None)]

@@ -89,6 +89,21 @@ def test_waiting_lines_are_kept_on_disk(spark):
     assert run() == ["1", "2", "3", "4", "5", "6", "8"]
 
 
+def test_arriving_lines_and_orders_are_read_once(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    lines = [_row(ORDER_LINE_COLUMNS, CLE=key, CLECOMMANDE=order) for key, order in
+             [("1", "100"), ("1", "100"), ("2", "200"), ("3", None), (None, "100"), ("4", "null")]]
+    orders = [_row(ORDER_COLUMNS, NICPROPRIO=owner, CLECOMMANDE=order) for owner, order in
+              [("5", "100"), ("5", "100"), (None, "200"), ("5", None)]]
+    _batch(spark, root, "lines", 0, ORDER_LINE_COLUMNS, lines)
+    _batch(spark, root, "orders", 0, ORDER_COLUMNS, orders)
+    query = order_lines.parent_check_stream(spark, f"{root}/lines/*", f"{root}/orders/*", f"{root}/out", f"{root}/ck")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) <= len(lines) + len(orders)
+    assert [r["CLE"] for r in spark.read.parquet(f"{root}/out").collect()] == ["1", "1"]
+    assert [r["CLE"] for r in spark.read.parquet(f"{root}/out/_state/waiting/batch_0").collect()] == ["2"]
+
+
 def _account(nic, email):
     return _row(ACCOUNT_COLUMNS, NIC=nic, EMAIL=email, NOM="n")
 
