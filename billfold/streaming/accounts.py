incremental_identity_map: read the stored map once for each batch

Symptom: Every batch of accounts scanned the logs of known ids and of masters several times, so a batch cost more the longer the map had been kept.
Evidence: On 10 times the sf0.1 tables, 161,601 accounts in 16 batches, the query read 6,969,232 rows and shuffled 185 MB; finding the ids that moved scanned both logs again.
Fix: The known ids of a batch's email groups are read once and kept on disk until the batch is done. The master before is the first of them, so the log of masters is not scanned. Only the id and email columns of arriving accounts are read.
Effect: at 1 GB of input CPU 1458 -> 838 s, shuffle 2.29 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 2.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 170 -> 136 MB; at 6 GB of input CPU 4657 -> 2139 s, shuffle 7.55 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 92.25 -> 18.53 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1476 -> 703 s, shuffle 2.04 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 2.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 137 -> 136 MB.

@@ -8,6 +8,7 @@ split into batches or in which order the batches came.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ from billfold.functions.keys import all_keys_pass
 from billfold.operators.identity import EMAIL, ID, MASTER, election_order, exact_email_key
 from billfold.operators.skew import salted_join
 from billfold.plans.tables import ACCOUNTS
+from billfold.sources.versioned import versioned_path
 from billfold.streaming.common import BATCH_ID, publish_batch, read_batches, read_stream, start_batch_sink
 
 
@@ -86,34 +88,33 @@ def apply_account_batch(spark: SparkSession, root: str, batch: DataFrame, batch_
     master changed, with the old and new master.  Only log entries of earlier batches
     are read, so replaying a batch computes exactly the same entries.
     """
+    pairs_log = read_batches(spark, f"{root}/pairs", PAIRS_SCHEMA).where(F.col(BATCH_ID) < batch_id)
     accounts = batch.where(all_keys_pass(ACCOUNTS.keys)).persist()
+    # Only the groups this batch touches matter; the log is narrowed to them before anything
+    # is shuffled, and read once.  One shared email can hold many ids, so they are kept on disk.
+    touched = accounts.select(exact_email_key().alias(EMAIL)).distinct()
+    known_pairs = pairs_log.join(touched, EMAIL, "left_semi").select(EMAIL, ID).persist(StorageLevel.DISK_ONLY)
     try:
-        # Only the groups this batch touches matter; the logs are narrowed to them
-        # before anything is shuffled, so a batch costs in proportion to its groups.
-        touched = accounts.select(exact_email_key().alias(EMAIL)).distinct()
-        pairs_log = read_batches(spark, f"{root}/pairs", PAIRS_SCHEMA).where(F.col(BATCH_ID) < batch_id)
-        masters_log = read_batches(spark, f"{root}/masters", MASTERS_SCHEMA).where(F.col(BATCH_ID) < batch_id)
-        pairs_log = pairs_log.join(touched, EMAIL, "left_semi")
-        masters_log = masters_log.join(touched, EMAIL, "left_semi")
-        known_pairs = pairs_log.select(EMAIL, ID)
-
         seen = accounts.select(exact_email_key().alias(EMAIL), F.col("NIC").alias(ID)).distinct()
         new_pairs = seen.join(known_pairs, [EMAIL, ID], "left_anti")
 
+        # A group's master is the first of its ids, so the known pairs also tell the master before.
         batch_best = accounts.groupBy(exact_email_key().alias(EMAIL)).agg(F.min(election_order("NIC")).alias("__new"))
-        before = _current_masters(masters_log).select(EMAIL, election_order(MASTER).alias("__old"))
+        before = known_pairs.groupBy(EMAIL).agg(F.min(election_order(ID)).alias("__old"))
         compared = batch_best.join(before, EMAIL, "left")
         improved = compared.where(F.col("__old").isNull() | (F.col("__new") < F.col("__old")))
-        new_masters = improved.select(EMAIL, F.col("__new.id").alias(MASTER))
-        moved_groups = improved.where(F.col("__old").isNotNull()).select(
-            EMAIL, F.col("__old.id").alias("old_master_id"), F.col("__new.id").alias("new_master_id")
-        )
-        moved = salted_join(known_pairs, moved_groups, EMAIL).select(ID, EMAIL, "old_master_id", "new_master_id")
 
         publish_batch(spark, f"{root}/pairs", batch_id, new_pairs)
-        publish_batch(spark, f"{root}/masters", batch_id, new_masters)
+        publish_batch(spark, f"{root}/masters", batch_id, improved.select(EMAIL, F.col("__new.id").alias(MASTER)))
+
+        new_masters = spark.read.parquet(versioned_path(f"{root}/masters", "batch", str(batch_id)))
+        moved_groups = new_masters.join(before, EMAIL).select(
+            EMAIL, F.col("__old.id").alias("old_master_id"), F.col(MASTER).alias("new_master_id")
+        )
+        moved = salted_join(known_pairs, moved_groups, EMAIL).select(ID, EMAIL, "old_master_id", "new_master_id")
         publish_batch(spark, f"{root}/changes", batch_id, moved)
     finally:
+        known_pairs.unpersist()
         accounts.unpersist()
 
 
@@ -131,7 +132,7 @@ def identity_map_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_account_batch(spark, root, batch, batch_id)
 
-    return start_batch_sink(stream, checkpoint, handle, available_now=available_now)
+    return start_batch_sink(stream.select("NIC", "EMAIL"), checkpoint, handle, available_now=available_now)
 
 
 def current_identity_map(spark: SparkSession, root: str) -> DataFrame:

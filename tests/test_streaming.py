@@ -130,3 +130,28 @@ def test_account_upserts_and_identity_map_do_not_depend_on_batching(spark):
     changes = accounts.master_changes(spark, f"{root}/map").select("id", "old_master_id", "new_master_id").collect()
     # The last batching sends 12 first, then 9: account 12 moves from itself to 9.
     assert ("12", "12", "9") in [tuple(r) for r in changes]
+
+
+def test_a_batch_of_accounts_reads_earlier_batches_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-")
+    schema = ", ".join(f"{c} string" for c in ACCOUNT_COLUMNS)
+    batches = [
+        [_account("12", "a@x"), _account("12", "a@x"), _account("30", None), _account("40", "c@x"), _account(None, "c@x")],
+        [_account("9", "a@x"), _account("12", "a@x"), _account("7", ""), _account("41", "c@x"), _account("50", "d@x")],
+    ]
+    read, publish = [], accounts.publish_batch
+
+    def watched(spark, log, batch_id, df):
+        # Files that this output reads by itself, not through a table kept for all outputs.
+        read.extend((f"/batch_{batch_id}/", file) for file in df.inputFiles())
+        return publish(spark, log, batch_id, df)
+
+    monkeypatch.setattr(accounts, "publish_batch", watched)
+    for i in (0, 1, 1):  # a replayed batch changes nothing
+        accounts.apply_account_batch(spark, root, spark.createDataFrame(batches[i], schema), i)
+    assert all(own in file for own, file in read)
+    changes = accounts.master_changes(spark, root).select("id", "email", "old_master_id", "new_master_id").collect()
+    assert sorted(tuple(r) for r in changes) == [("12", "a@x", "12", "9"), ("30", "", "30", "7")]
+    current = sorted(tuple(r) for r in accounts.current_identity_map(spark, root).collect())
+    assert current == [("12", "a@x", "9"), ("30", "", "7"), ("40", "c@x", "40"), ("41", "c@x", "40"),
+                       ("50", "d@x", "50"), ("7", "", "7"), ("9", "a@x", "9")]
